@@ -17,7 +17,7 @@ from molino.operators.ranking import top_k
 from molino.operators.tokens import drop_stop_words, token_rows
 from molino.sources.sinks import counts_table_path, write_counts_table
 from molino.sources.storage import new_work_dir
-from molino.sources.tables import CORPUS_LINES, corpus_lines, table_path
+from molino.sources.tables import CORPUS_LINES, arrival_batches, corpus_lines, table_path
 from molino.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -90,17 +90,6 @@ def corpus_ingest(spark: SparkSession, data_dir: str, table_root: str | None = N
     return ingest_lines(spark, corpus_lines(spark, data_dir), root, batch=0)
 
 
-def arrival_batches(lines: DataFrame, n_batches: int) -> DataFrame:
-    """Tag raw rows with ``batch`` 0..n-1 by stored row order (equal-sized slices).
-
-    Must be applied directly to a Parquet scan, whose row index it reads.
-    """
-    total = lines.count()
-    pos = F.col("_metadata.row_index")
-    size = max(1, -(-total // n_batches))
-    return lines.select("*", F.floor(pos / F.lit(size)).cast("int").alias("batch"))
-
-
 def merge_word_counts(current: DataFrame | None, delta: DataFrame) -> DataFrame:
     """Add ``delta`` (word, count) into ``current`` (word, count)."""
     if current is None:
