@@ -21,9 +21,15 @@ RECORD_COLUMNS = ("cliente_id", "edad", "saldo", "comprara_producto", "recorded_
 
 
 def rejection_reason(
-    age: Column = F.col("edad"), balance: Column = F.col("saldo"), label: Column = F.col(LABEL)
+    age: Column | None = None, balance: Column | None = None, label: Column | None = None
 ) -> Column:
-    """The first reason a record is unusable, or NULL when it is usable."""
+    """The first reason a record is unusable, or NULL when it is usable.
+
+    The columns default to edad, saldo and comprara_producto.
+    """
+    age = F.col("edad") if age is None else age
+    balance = F.col("saldo") if balance is None else balance
+    label = F.col(LABEL) if label is None else label
     return (
         F.when(age.isNull(), F.lit("edad_null"))
         .when(balance.isNull(), F.lit("saldo_null"))
