@@ -153,44 +153,36 @@ def output_stem_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that arrived after a file modified later than them, and by how much.
+    """Files that arrived after lines modified later than them, and by how much.
 
-    Arrival order is the stored row order of the line table.  A file arrives
-    with its first stored line and is dated by its latest modified_at.  It is
-    late when some file that arrived earlier was modified after it; the delay
-    is the newest earlier modification minus its own.
+    Arrival order is the stored row order of the line table.  The stream's
+    progress when a file arrives is the newest modified_at of every line
+    stored before the file's first line; the file is late when its own
+    modified_at (at that first line) is older, and the delay is the gap.
+
+    The running maximum is computed over all lines in arrival order with a
+    distributed prefix scan (sort keys only, no line text), so a file that
+    holds a large share of the lines costs no more than any other.
     """
     raw = corpus_lines(spark, data_dir).select(
         "file_path",
-        "modified_at",
         F.col("_metadata.file_path").alias("_src"),
         F.col("_metadata.row_index").alias("_row"),
-    )
-    files = raw.groupBy("file_path").agg(
-        F.min(F.struct("_src", "_row")).alias("arrival"),
-        F.max("modified_at").alias("modified_at"),
-    )
-    files = files.select(
-        "file_path",
-        "modified_at",
-        F.col("arrival._src").alias("arrival_file"),
-        F.col("arrival._row").alias("arrival_row"),
         F.unix_micros("modified_at").alias("modified_us"),
     )
     ranked = rank_with_running_totals(
-        files,
-        [F.col("arrival_file"), F.col("arrival_row"), F.col("file_path")],
-        maxes=["modified_us"],
-        rank_col="arrival_rank",
+        raw, [F.col("_src"), F.col("_row")], maxes=["modified_us"], rank_col="arrival_rank"
+    )
+    first = ranked.groupBy("file_path").agg(
+        F.min(F.struct("arrival_rank", "modified_us", "prior_max_modified_us")).alias("f")
     )
-    late = ranked.where(F.col("prior_max_modified_us") > F.col("modified_us"))
-    newest = F.timestamp_micros(F.col("prior_max_modified_us").cast("bigint"))
+    late = first.select("file_path", "f.*").where(F.col("prior_max_modified_us") > F.col("modified_us"))
     delay_s = (F.col("prior_max_modified_us") - F.col("modified_us")) / F.lit(1_000_000.0)
     return late.select(
         "file_path",
-        "arrival_rank",
-        "modified_at",
-        newest.alias("newest_earlier_modified_at"),
+        F.col("arrival_rank").alias("arrival_line"),
+        F.timestamp_micros("modified_us").alias("modified_at"),
+        F.timestamp_micros(F.col("prior_max_modified_us").cast("bigint")).alias("newest_earlier_modified_at"),
         delay_s.alias("delay_seconds"),
         (delay_s / F.lit(86_400.0)).alias("delay_days"),
     )
