@@ -1,11 +1,13 @@
 """Line-table operators: one row per distinct (file_path, line_no).
 
 The raw line table may hold exact copies of a line (a loader stored a stretch
-twice).  Copies are equal in every column, so de-duplication keeps any one of
-them.  ``dropDuplicates`` plans a hash aggregate with a map-side partial step,
-which removes local copies before the shuffle; the shuffle key is the full
-(file_path, line_no) pair, so a file holding a large share of all lines still
-spreads over every reducer.
+twice).  Copies are equal in every column, so de-duplicating on the selected
+columns keeps exactly one row per (file_path, line_no).  A plain ``distinct``
+plans a hash aggregate on those columns with a map-side partial step, which
+removes local copies before the shuffle; ``dropDuplicates`` on the key alone
+would instead keep ``first(value)``, which forces a sort-based aggregate over
+the whole text.  The shuffle is hashed on the line key among other columns,
+so a file holding a large share of all lines still spreads over every reducer.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ LINE_KEY = ("file_path", "line_no")
 def distinct_lines(lines: DataFrame, columns: Sequence[str] = ("value",)) -> DataFrame:
     """One row per (file_path, line_no) carrying ``columns``; copies count once."""
     wanted = list(LINE_KEY) + [c for c in columns if c not in LINE_KEY]
-    return lines.select(*wanted).dropDuplicates(list(LINE_KEY))
+    return lines.select(*wanted).distinct()
 
 
 def clean_line_table(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ None of them funnels a whole table or a whole group through one task:
 * ``top_k_per_group`` filters ``row_number() <= k``; Spark inserts a partial
   ``WindowGroupLimit`` before the shuffle, so even a group holding a third of
   all rows sends at most k rows per map partition.
-* ``latest_per_key`` is an aggregate of ``max(struct(order..., payload...))``
-  with a map-side partial step, not a sort of each group.
+* ``latest_per_key`` is an aggregate (``max_by`` per column) with a map-side
+  partial step, not a sort of each group.
 * ``rank_with_running_totals`` numbers rows in a global order with running
   sums by range-partitioning, checkpointing, and adding per-partition offsets
   (a prefix sum over partitions), instead of a window without a partition key.
@@ -56,11 +56,22 @@ def latest_per_key(
 ) -> DataFrame:
     """For each ``key``, the row with the greatest ``order`` tuple.
 
-    Returns key + order + payload columns.  Ties on the whole order tuple keep
-    the row with the greatest payload, so the result never depends on row
-    order or partitioning.
+    Returns key + order + payload columns.  Rows tied on key and the whole
+    order tuple must be equal in the payload (stored copies of one record);
+    then the result never depends on row order or partitioning.
+
+    With one order column this is ``max_by`` per payload column, which keeps
+    fixed-width buffers and so runs as a hash aggregate with a map-side
+    partial step.  Several order columns compare as a struct, which Spark
+    aggregates by sorting; that form is meant for small tables such as one
+    row per run or per model version.
     """
-    fields = list(order) + [c for c in payload if c not in order]
+    payload = [c for c in payload if c not in order]
+    if len(order) == 1:
+        o = order[0]
+        aggs = [F.max(o).alias(o)] + [F.max_by(c, o).alias(c) for c in payload]
+        return df.groupBy(*key).agg(*aggs).select(*key, o, *payload)
+    fields = list(order) + payload
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
     return df.groupBy(*key).agg(best).select(*key, *[F.col("_best")[c].alias(c) for c in fields])
 

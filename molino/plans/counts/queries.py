@@ -25,8 +25,13 @@ _WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"
 
 
 def runs(counts: DataFrame) -> DataFrame:
-    """One row per run: run_id, stem, written_at."""
-    return counts.groupBy("run_id").agg(F.min("stem").alias("stem"), F.min("written_at").alias("written_at"))
+    """One row per run: run_id, stem, written_at (a run writes one table at one time)."""
+    return counts.select("run_id", "stem", "written_at").distinct()
+
+
+def distinct_rows(counts: DataFrame) -> DataFrame:
+    """run_id, word, count with stored copies counted once (copies are equal rows)."""
+    return counts.select(*RUN_KEY, "count").distinct()
 
 
 def current_runs(counts: DataFrame) -> DataFrame:
@@ -38,8 +43,8 @@ def current_runs(counts: DataFrame) -> DataFrame:
 def current_tables(counts: DataFrame) -> DataFrame:
     """stem, run_id, word, count of every stem's current table, copies counted once."""
     chosen = current_runs(counts)
-    rows = counts.select("run_id", "word", "count").join(chosen, "run_id")
-    return rows.dropDuplicates(list(RUN_KEY)).select("stem", "run_id", "word", "count")
+    rows = distinct_rows(counts).join(chosen, "run_id")
+    return rows.select("stem", "run_id", "word", "count")
 
 
 def latest_count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def stored_top_words_job(
 def stored_counts_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: its stem, time, version number within the stem, size, total and whether current."""
     counts = count_tables(spark, data_dir)
-    sizes = counts.dropDuplicates(list(RUN_KEY)).groupBy("run_id").agg(
+    sizes = distinct_rows(counts).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_words"), F.sum("count").cast("bigint").alias("total_count")
     )
     # The window sees one row per run, not the word rows.
@@ -101,33 +106,31 @@ def stored_counts_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_runs(counts: DataFrame) -> DataFrame:
-    """What is wrong with each stored run (see :func:`stored_counts_validation`)."""
-    distinct_rows = counts.groupBy("run_id", "stem", "written_at", "word", "count").agg(
-        F.count(F.lit(1)).alias("copies")
+    """What is wrong with each stored run (see :func:`stored_counts_validation`).
+
+    Three hash aggregates, each shrinking the data: distinct rows with their
+    copies, then words per run, then runs.
+    """
+    copies = counts.groupBy(*RUN_KEY, "count").agg(F.count(F.lit(1)).alias("copies"))
+    per_word = copies.groupBy(*RUN_KEY).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("forms"),
+        F.sum(F.when(F.col("count") < 1, F.col("copies")).otherwise(0)).alias("bad_count_rows"),
     )
     bad_word = (
         (F.col("word") == "")
         | F.col("word").rlike(_WHITESPACE)
         | (F.col("word") != F.lower(F.col("word")))
     )
-    per_word = distinct_rows.groupBy("run_id", "word").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("forms"),
-        F.sum(F.when(F.col("count") < 1, F.col("copies")).otherwise(0)).alias("bad_count_rows"),
-        F.min("stem").alias("stem"),
-        F.min("written_at").alias("written_at"),
-    )
     per_word = per_word.withColumn("bad_word", F.coalesce(bad_word, F.lit(True)))
     per_run = per_word.groupBy("run_id").agg(
-        F.min("stem").alias("stem"),
-        F.min("written_at").alias("written_at"),
         F.sum("rows").cast("bigint").alias("n_rows"),
         (F.sum("rows") - F.sum("forms")).cast("bigint").alias("n_repeated_rows"),
         F.count(F.when(F.col("rows") >= 2, 1)).alias("n_repeated_words"),
         F.sum(F.when(F.col("bad_word"), F.col("rows")).otherwise(0)).cast("bigint").alias("n_bad_words"),
         F.sum("bad_count_rows").cast("bigint").alias("n_bad_counts"),
     )
-    return per_run.withColumn("empty_stem", F.col("stem") == "")
+    return per_run.join(runs(counts), "run_id").withColumn("empty_stem", F.col("stem") == "")
 
 
 def stored_counts_validation(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -159,7 +162,7 @@ def word_count_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     last_two = ranked.where(F.col("age") <= 2)
     stems_with_two = last_two.where(F.col("age") == 2).select("stem")
     chosen = last_two.join(stems_with_two, "stem")
-    rows = counts.select("run_id", "word", "count").join(chosen, "run_id").dropDuplicates(list(RUN_KEY))
+    rows = distinct_rows(counts).join(chosen, "run_id")
     new = rows.where(F.col("age") == 1).select("stem", "word", F.col("count").alias("new_count"))
     old = rows.where(F.col("age") == 2).select("stem", "word", F.col("count").alias("old_count"))
     both = new.join(old, ["stem", "word"], "full_outer")
