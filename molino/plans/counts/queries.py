@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from molino.operators.counting import by_count_then_word
-from molino.operators.ranking import latest_per_key, top_k, top_k_per_group
+from molino.operators.ranking import top_k, top_k_per_group
 from molino.sources.storage import new_work_dir
 from molino.sources.tables import count_tables
 
@@ -34,10 +34,21 @@ def distinct_rows(counts: DataFrame) -> DataFrame:
     return counts.select(*RUN_KEY, "count").distinct()
 
 
+def run_order(written_at: str = "written_at", run_id: str = "run_id"):
+    """One decimal that orders runs by written_at, then run_id.
+
+    ``micros(written_at) * 10^19 + run_id`` fits in decimal(38, 0) and compares
+    like the pair, so "latest run" is a plain ``max_by`` with fixed-width
+    buffers: a hash aggregate with a map-side partial step, however many
+    rows a stem has.
+    """
+    shift = F.lit("10000000000000000000").cast("decimal(38,0)")
+    return F.unix_micros(written_at).cast("decimal(38,0)") * shift + F.col(run_id).cast("decimal(38,0)")
+
+
 def current_runs(counts: DataFrame) -> DataFrame:
     """stem, run_id of each stem's current (latest) run."""
-    latest = latest_per_key(runs(counts), key=("stem",), order=("written_at", "run_id"), payload=())
-    return latest.select("stem", "run_id")
+    return runs(counts).groupBy("stem").agg(F.max_by("run_id", run_order()).alias("run_id"))
 
 
 def current_tables(counts: DataFrame) -> DataFrame:
