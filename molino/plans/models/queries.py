@@ -123,7 +123,11 @@ def saved_model_report_job(spark: SparkSession, data_dir: str, places: int = 6)
     Lists the data columns found and fails if the weight matrix or the
     intercept vector is missing.
     """
-    models = saved_models(spark, data_dir)
+    return model_report(saved_models(spark, data_dir), places)
+
+
+def model_report(models: DataFrame, places: int = 6) -> DataFrame:
+    """The report of :func:`saved_model_report_job` over any table of model versions."""
     found = require_columns(models)
     log.info("model data columns: %s", ", ".join(found))
     versions = distinct_versions(models)

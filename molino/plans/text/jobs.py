@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from molino.operators.counting import by_count_then_word, count_words
 from molino.operators.lines import LINE_KEY, clean_line_table, distinct_lines
 from molino.operators.ranking import top_k
-from molino.operators.tokens import drop_stop_words, token_rows
+from molino.operators.tokens import DEFAULT_STOP_WORDS, drop_stop_words, token_rows
 from molino.sources.sinks import counts_table_path, write_counts_table
 from molino.sources.storage import new_work_dir
 from molino.sources.tables import CORPUS_LINES, arrival_batches, corpus_lines, table_path
+from molino.sources.text_files import read_text_lines
 from molino.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -60,6 +61,25 @@ def word_frequency_job(
     return written
 
 
+def word_frequency_files(
+    spark: SparkSession,
+    input_path: str,
+    output_root: str,
+    charset: str = "ascii",
+    stop_words=DEFAULT_STOP_WORDS,
+) -> DataFrame:
+    """Count the kept words of raw text file(s) and write them as ``<stem>_counts``.
+
+    ``input_path`` is a file, a folder or a glob; the table name comes from its
+    last path element (cut before the first dot) and replaces any earlier
+    table of that name under ``output_root``.  Returns the written table.
+    """
+    out = counts_table_path(output_root, input_path)
+    tokens = token_rows(read_text_lines(spark, input_path), charset, keep=(), with_position=False)
+    write_counts_table(count_words(drop_stop_words(tokens, stop_words)), out)
+    return spark.read.parquet(out)
+
+
 def ingest_lines(spark: SparkSession, lines: DataFrame, table_root: str, batch: int) -> DataFrame:
     """Add the distinct lines of ``lines`` that the table at ``table_root`` lacks.
 
