@@ -127,3 +127,31 @@ def test_output_names():
         counts_table_path("/out", "/in/books/")
     with pytest.raises(ValueError):
         counts_table_path("/out", "/in/.hidden")
+
+
+def test_output_stem_collisions_on_built_rows(spark, scratch_dir):
+    from molino.plans.sql import load_sql
+    from molino.plans.text.queries import output_stem_collisions
+
+    from .compare import assert_matches_sql, rows_of_spark
+    from .conftest import duck_for
+
+    paths = [
+        "/a/book.txt",
+        "/b/book.v2.txt",
+        "/a/book.txt",  # a copy of the same path counts once
+        "/a/Book.txt",  # case counts: its own stem
+        "/a/.hidden",
+        "/b/.other.txt",
+        "/a/solo.txt",
+        "/a/",  # no file name at all: empty stem
+    ]
+    rows = [(p, i + 1, "x", None) for i, p in enumerate(paths)]
+    df = spark.createDataFrame(rows, "file_path string, line_no bigint, value string, modified_at timestamp")
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    df.write.parquet(os.path.join(folder, "corpus_lines.parquet"))
+    got = sorted(rows_of_spark(output_stem_collisions(spark, folder)))
+    assert got == [("", 3, "/a/", "/b/.other.txt"), ("book", 2, "/a/book.txt", "/b/book.v2.txt")]
+    assert_matches_sql(
+        output_stem_collisions(spark, folder), duck_for(folder), load_sql("molino.plans.text", "output_stem_collisions")
+    )
