@@ -107,5 +107,8 @@ def roc_auc(scored: DataFrame, score_col: str = "margin", label_col: str = "labe
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC", numBins=num_bins
     )
-    pairs = scored.select(F.col(score_col).cast("double").alias(score_col), F.col(label_col).cast("double").alias(label_col))
+    # Adding 0.0 turns -0.0 into 0.0: the evaluator groups equal scores by
+    # their bits, and the two zeros must form one tied point of the curve.
+    score = F.col(score_col).cast("double") + F.lit(0.0)
+    pairs = scored.select(score.alias(score_col), F.col(label_col).cast("double").alias(label_col))
     return float(evaluator.evaluate(pairs))
