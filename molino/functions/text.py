@@ -25,7 +25,7 @@ _DELETE_PATTERN = {
     "unicode": f"[^\\p{{L}}\\p{{M}}\\p{{N}}_{WHITESPACE_CLASS}]",
 }
 
-_WHITESPACE_RUN = f"[{WHITESPACE_CLASS}]+"
+_WORD_RUN = f"[^{WHITESPACE_CLASS}]+"
 _BLANK_LINE = f"\\A[{WHITESPACE_CLASS}\\uFEFF]*\\z"
 BOM = "\ufeff"
 
@@ -45,11 +45,14 @@ def normalize(value: Column, charset: str = "ascii") -> Column:
 
 
 def split_words(cleaned: Column) -> Column:
-    """Split an already cleaned line on whitespace runs, dropping empty pieces.
+    """The words of an already cleaned line: its maximal runs of non-whitespace.
 
-    Returns ``array<string>``; NULL input gives NULL.
+    This equals splitting on whitespace runs and dropping empty pieces, but
+    stays in generated code together with the explode and the partial count
+    (a lambda filter over the split would not).  Returns ``array<string>``;
+    NULL input gives NULL.
     """
-    return F.filter(F.split(cleaned, _WHITESPACE_RUN), lambda w: w != F.lit(""))
+    return F.regexp_extract_all(cleaned, F.lit(_WORD_RUN), 0)
 
 
 def tokenize(value: Column, charset: str = "ascii") -> Column:

@@ -136,3 +136,13 @@ def test_text_plans_stay_in_the_jvm(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = queries.line_count_per_file(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "modified_at" not in plan
+
+
+def test_tokenizing_runs_in_generated_code(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(queries.word_counts(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    generate = [line for line in plan.splitlines() if "Generate " in line]
+    assert generate and all("*(" in line for line in generate), plan
