@@ -277,7 +277,7 @@ def customer_upsert(
             continue
         previous = [v for v in table.committed_versions() if v < b]
         current = table.read(previous[-1]) if previous else None
-        table.commit(upsert(current, raw.where(F.col("batch") == b)), b)
+        table.commit(upsert(current, raw.where(F.col("batch") == b).drop("batch", "arrival")), b)
     return table.read()
 
 

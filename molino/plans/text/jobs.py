@@ -149,5 +149,5 @@ def incremental_word_counts(
     raw = arrival_batches(spark.read.parquet(table_path(data_dir, CORPUS_LINES)), n_batches)
     result = None
     for b in range(n_batches):
-        result = apply_counts_batch(spark, raw.where(F.col("batch") == b).drop("batch"), root, b)
+        result = apply_counts_batch(spark, raw.where(F.col("batch") == b).drop("batch", "arrival"), root, b)
     return result

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from molino.sources.storage import reliable_checkpoint
+
 CORPUS_LINES = "corpus_lines"
 COUNT_TABLES = "count_tables"
 BANK_CUSTOMERS = "bank_customers"
@@ -56,12 +58,37 @@ def stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STOP_LISTS)
 
 
-def arrival_batches(lines: DataFrame, n_batches: int) -> DataFrame:
-    """Tag raw rows with ``batch`` 0..n-1 by stored row order (equal-sized slices).
+# Up to this many input files, the per-file offsets of arrival_batches are
+# broadcast (one row per file: a path and two counts, a few MB at most).
+MAX_BROADCAST_FILES = 100_000
 
-    Must be applied directly to a Parquet scan, whose row index it reads.
+
+def arrival_batches(lines: DataFrame, n_batches: int) -> DataFrame:
+    """Tag raw rows with ``arrival`` (0-based stored position) and ``batch`` 0..n-1.
+
+    Stored order is file by file in path order, then row by row within a
+    file; batches are equal-sized slices of it.  One aggregate counts the rows
+    of each file, a prefix over those counts (one row per file, so its size
+    is that of the file listing) gives each file's first position, and the
+    row index is added to it.  Must be applied directly to a Parquet scan,
+    whose file path and row index it reads.
     """
-    total = lines.count()
-    pos = F.col("_metadata.row_index")
-    size = max(1, -(-total // n_batches))
-    return lines.select("*", F.floor(pos / F.lit(size)).cast("int").alias("batch"))
+    tagged = lines.select("*", F.col("_metadata.file_path").alias("_src"), F.col("_metadata.row_index").alias("_row"))
+    per_file = tagged.groupBy("_src").agg(F.count(F.lit(1)).alias("_n"))
+    by_path = Window.orderBy("_src")
+    offsets = reliable_checkpoint(
+        per_file.select(
+            "_src",
+            F.coalesce(F.sum("_n").over(by_path.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+            F.sum("_n").over(by_path.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+        )
+    )
+    if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    arrival = F.col("_start") + F.col("_row")
+    size = F.greatest(F.lit(1), F.ceil(F.col("_total") / F.lit(n_batches)))
+    return tagged.join(offsets, "_src").select(
+        *[F.col(c) for c in lines.columns],
+        arrival.alias("arrival"),
+        F.floor(arrival / size).cast("int").alias("batch"),
+    )

@@ -146,3 +146,22 @@ def test_tokenizing_runs_in_generated_code(spark, small_dir):
         spark.conf.unset("spark.sql.adaptive.enabled")
     generate = [line for line in plan.splitlines() if "Generate " in line]
     assert generate and all("*(" in line for line in generate), plan
+
+
+def test_arrival_batches_span_files_in_order(spark, scratch_dir):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from molino.sources.tables import arrival_batches
+
+    folder = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "t")
+    sizes = [5, 1, 7, 3, 4]
+    for i, n in enumerate(sizes):
+        part = spark.range(n).select(F.lit(i).alias("f"), F.col("id").alias("k"))
+        part.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"part={i}"))
+    got = arrival_batches(spark.read.parquet(folder), 4).orderBy("arrival").collect()
+    assert [(r["part"], r["k"]) for r in got] == [(i, k) for i, n in enumerate(sizes) for k in range(n)]
+    assert [r["arrival"] for r in got] == list(range(20))
+    assert [r["batch"] for r in got] == [a // 5 for a in range(20)]
