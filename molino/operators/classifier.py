@@ -90,19 +90,33 @@ def score(df: DataFrame, intercept: float, weights: Sequence[float], columns: Se
     return scored.withColumn("prediction", (F.col("probability") > F.lit(0.5)).cast("int"))
 
 
-def roc_auc(scored: DataFrame, score_col: str = "margin", label_col: str = "label", num_bins: int = 0) -> float | None:
+def label_counts(scored: DataFrame, label_col: str = "label") -> tuple[int, int, int]:
+    """(rows, label-1 rows, label-0 rows) of a scored table, in one pass."""
+    row = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col(label_col) == 1, 1)).alias("pos"),
+        F.count(F.when(F.col(label_col) == 0, 1)).alias("neg"),
+    ).first()
+    return int(row["n"]), int(row["pos"]), int(row["neg"])
+
+
+def roc_auc(
+    scored: DataFrame,
+    score_col: str = "margin",
+    label_col: str = "label",
+    num_bins: int = 0,
+    counts: tuple[int, int] | None = None,
+) -> float | None:
     """Area under the ROC curve of ``score_col`` against a 0/1 label.
 
     ``num_bins=0`` is exact: equal scores form one point of the curve, so ties
     count half (the Mann-Whitney statistic).  A positive ``num_bins``
     down-samples the curve as the stock evaluator does by default.  Returns
-    None when one of the two labels is absent.
+    None when one of the two labels is absent.  ``counts`` is (label-1 rows,
+    label-0 rows) when the caller already has them, which saves a pass.
     """
-    counts = scored.agg(
-        F.count(F.when(F.col(label_col) == 1, 1)).alias("pos"),
-        F.count(F.when(F.col(label_col) == 0, 1)).alias("neg"),
-    ).first()
-    if not counts["pos"] or not counts["neg"]:
+    pos, neg = counts if counts is not None else label_counts(scored, label_col)[1:]
+    if not pos or not neg:
         return None
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC", numBins=num_bins

@@ -164,13 +164,13 @@ def score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact held-out ROC AUC of the fitted classifier: n_test, n_positive, auc."""
     _, intercept, weights, _, test = _fitted(spark, data_dir)
-    scored = classifier.score(test, intercept, weights).cache()
-    auc = classifier.roc_auc(scored)
-    out = scored.agg(
-        F.count(F.lit(1)).alias("n_test"),
-        F.count(F.when(F.col("label") == 1, 1)).alias("n_positive"),
-    ).withColumn("auc", F.lit(auc).cast("double"))
-    return out
+    scored = classifier.score(test, intercept, weights).persist()
+    try:
+        n, pos, neg = classifier.label_counts(scored)
+        auc = classifier.roc_auc(scored, counts=(pos, neg))
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame([(n, pos, auc)], "n_test bigint, n_positive bigint, auc double")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, num_bins: int = 1000) -> DataFrame:
@@ -293,25 +293,22 @@ def purchase_classifier_job(
     root = output_dir or new_work_dir(spark, "purchase_classifier")
     records = bank_customers(spark, data_dir)
     quarantined(records).write.mode("overwrite").parquet(f"{root}/quarantine")
-    split = with_split(prepared_customers(records)).cache()
-    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
-    model = classifier.fit(train)
-    intercept, weights = classifier.weights_of(model)
-    scored = classifier.score(test, intercept, weights)
-    auc = classifier.roc_auc(scored)
-    model.write().overwrite().save(f"{root}/model")
-    for row in scored.orderBy("cliente_id").limit(preview_rows).collect():
-        log.info("%s edad=%s saldo=%s label=%s prediction=%s", row["cliente_id"], row["edad"], row["saldo"], row["label"], row["prediction"])
-    log.info("AUC: %s", "n/a" if auc is None else f"{auc * 100:.2f}%")
-    sizes = split.agg(
-        F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
-        F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
-    )
-    return sizes.select(
-        "n_train",
-        "n_test",
-        F.lit(auc).cast("double").alias("auc"),
-        F.lit(intercept).alias("intercept"),
-        F.lit(weights[0]).alias("w_edad"),
-        F.lit(weights[1]).alias("w_saldo"),
+    split = with_split(prepared_customers(records)).persist()
+    try:
+        train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+        model = classifier.fit(train)
+        intercept, weights = classifier.weights_of(model)
+        scored = classifier.score(test, intercept, weights)
+        n_test, pos, neg = classifier.label_counts(scored)
+        auc = classifier.roc_auc(scored, counts=(pos, neg))
+        model.write().overwrite().save(f"{root}/model")
+        for row in scored.orderBy("cliente_id").limit(preview_rows).collect():
+            log.info("%s edad=%s saldo=%s label=%s prediction=%s", row["cliente_id"], row["edad"], row["saldo"], row["label"], row["prediction"])
+        log.info("AUC: %s", "n/a" if auc is None else f"{auc * 100:.2f}%")
+        n_train = train.count()
+    finally:
+        split.unpersist()
+    return spark.createDataFrame(
+        [(n_train, n_test, auc, intercept, weights[0], weights[1])],
+        "n_train bigint, n_test bigint, auc double, intercept double, w_edad double, w_saldo double",
     )

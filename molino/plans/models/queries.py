@@ -181,13 +181,13 @@ def saved_model_auc(spark: SparkSession, data_dir: str, model_path: str = PURCHA
     """Exact ROC AUC of the live saved purchase model over all prepared customers."""
     saved_at, intercept, w1, w2 = live_parameters(spark, data_dir, model_path)
     customers = prepared_customers(bank_customers(spark, data_dir))
-    scored = classifier.score(customers, intercept, [w1, w2]).cache()
-    auc = classifier.roc_auc(scored)
-    summary = scored.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("label") == 1, 1)).alias("n_positive"))
-    return summary.select(
-        F.lit(model_path).alias("model_path"),
-        F.lit(saved_at).cast("timestamp").alias("saved_at"),
-        "n",
-        "n_positive",
-        F.lit(auc).cast("double").alias("auc"),
+    scored = classifier.score(customers, intercept, [w1, w2]).persist()
+    try:
+        n, pos, neg = classifier.label_counts(scored)
+        auc = classifier.roc_auc(scored, counts=(pos, neg))
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(
+        [(model_path, saved_at, n, pos, auc)],
+        "model_path string, saved_at timestamp, n bigint, n_positive bigint, auc double",
     )
