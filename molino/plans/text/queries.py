@@ -8,7 +8,7 @@ cleaning (see :mod:`molino.functions.text`): ascii mode unless stated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molino.functions.text import (
@@ -342,6 +342,13 @@ def ascii_merge_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = token_rows(_lines(spark, data_dir), charset="unicode", keep=(), with_position=False)
     counts = count_words(toks).withColumn("ascii_word", ascii_fold(F.col("word")))
     counts = counts.where(F.col("ascii_word") != "")
-    w = Window.partitionBy("ascii_word")
-    shared = counts.withColumn("n_forms", F.count(F.lit(1)).over(w)).where(F.col("n_forms") >= 2)
-    return shared.select("ascii_word", F.col("word").alias("unicode_word"), "count")
+    # An aggregate finds the shared ascii words (map-side partial, one row per
+    # ascii word) and a join brings back their forms, so no task has to hold
+    # all forms of a heavily shared ascii word at once.
+    shared = (
+        counts.groupBy("ascii_word")
+        .agg(F.min("word").alias("_first"), F.max("word").alias("_last"))
+        .where(F.col("_first") != F.col("_last"))
+        .select("ascii_word")
+    )
+    return counts.join(shared, "ascii_word").select("ascii_word", F.col("word").alias("unicode_word"), "count")
