@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molino.operators import classifier
@@ -27,6 +27,7 @@ from molino.operators.models import (
     live_model,
     require_columns,
 )
+from molino.operators.ranking import rank_with_running_totals
 from molino.sources.storage import new_work_dir
 from molino.sources.tables import bank_customers, saved_models
 
@@ -87,15 +88,24 @@ def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = versions.select(
         "model_path", "saved_at", F.col("coefficientMatrix.numRows").alias("rows"), "numFeatures"
     )
-    # One row per version, so the window sorts versions, not weights.
-    w = Window.partitionBy("model_path").orderBy("saved_at")
-    pairs = shapes.select(
-        "model_path",
-        "saved_at",
-        F.lag("saved_at").over(w).alias("prev_saved_at"),
-        (F.lag("rows").over(w) == F.col("rows")).alias("same_rows"),
-        (F.lag("numFeatures").over(w) == F.col("numFeatures")).alias("same_features"),
-    ).where(F.col("same_rows") & F.col("same_features"))
+    # Versions are numbered in one global (model_path, saved_at) order by a
+    # range sort, so a folder with very many versions is spread over many
+    # tasks; each version then meets the one numbered just before it by an
+    # equi-join on that unique number.
+    ranked = rank_with_running_totals(shapes, [F.col("model_path"), F.col("saved_at")], rank_col="seq")
+    cur = ranked.select("model_path", "saved_at", "seq", "rows", "numFeatures")
+    prev = ranked.select(
+        F.col("model_path").alias("prev_model_path"),
+        F.col("saved_at").alias("prev_saved_at"),
+        (F.col("seq") + 1).alias("seq"),
+        F.col("rows").alias("prev_rows"),
+        F.col("numFeatures").alias("prev_features"),
+    )
+    pairs = cur.join(prev, "seq").where(
+        (F.col("model_path") == F.col("prev_model_path"))
+        & (F.col("rows") == F.col("prev_rows"))
+        & (F.col("numFeatures") == F.col("prev_features"))
+    )
     weights = decoded_weights(versions)
     new = weights.join(pairs.select("model_path", "saved_at", "prev_saved_at"), ["model_path", "saved_at"])
     old = weights.select(
