@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from molino.llm.components import Forest, block_pairs, bucket_links, components
 from molino.llm.tables import written
-from molino.llm.words import WordHasher, mix, shingles
+from molino.llm.words import WordHasher, by_size, mix, shingles
 
 #: A pair of similarity 0.8 shares no band with probability 2e-4, one of 0.85 with 2e-6.
 ROWS, BANDS, BITS = 6, 28, 4
 #: Estimates may fall short of the true similarity by this much (over five standard errors).
 SLACK = 0.16
 #: Classes and shingles in a block; two blocks meet in a task.
-BLOCK_CLASSES, BLOCK_SHINGLES = 128, 1 << 20
+BLOCK_CLASSES, BLOCK_SHINGLES = 128, 1 << 18
 
 _FACTORS = (mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _NO_MINIMUM = np.uint32(0xFFFFFFFF)
@@ -82,9 +82,9 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
     total = np.zeros((len(sets), len(sets)))
-    for at in range(0, int(shared.sum()), 4096):
-        lo, hi = np.searchsorted(place, [at, at + 4096])
-        block = np.zeros((len(sets), 4096), np.float32)
+    for at in range(0, int(shared.sum()), 2048):
+        lo, hi = np.searchsorted(place, [at, at + 2048])
+        block = np.zeros((len(sets), 2048), np.float32)
         block[owner[lo:hi], place[lo:hi] - at] = 1
         total += block @ block.T
     np.fill_diagonal(total, [len(s) for s in sets])
@@ -109,7 +109,7 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in by_size(batches):
             sizes, sets, bands, signatures = [], [], [], []
             for found in hasher.documents(batch["text"]):
                 found = shingles(found, words)
@@ -153,7 +153,7 @@ def _links_in_clusters(keyed: DataFrame, first: DataFrame, members: DataFrame, p
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in by_size(batches):
             found = [shingles(x, words).tobytes() for x in hasher.documents(batch["text"])]
             # two rows could share a row key by chance; the set itself decides
             own = pa.array([xxhash.xxh3_128_digest(x) == s for x, s in zip(found, batch["set_id"].to_pylist(), strict=True)], pa.bool_())

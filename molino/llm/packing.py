@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from molino.llm.patterns import fill
 from molino.llm.tables import written
+from molino.llm.words import by_size
 
 CAPACITY = 1024
 END_OF_TEXT = 2
@@ -61,7 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer: ByteLevelTokenizer, capacity: int =
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoding().encode_to_numpy
-        for batch in batches:
+        for batch in by_size(batches):
             owner, number, starts, lengths, sums, texts = [], [], [], [], [], []
             for i, text in enumerate(batch["text"]):
                 ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")

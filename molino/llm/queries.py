@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from molino.llm.exact_copies import exact_copies
 from molino.llm.languages import fit_languages, identified
+from molino.llm.licenses import license_scan
 from molino.llm.mixing import repetitions
 from molino.llm.near_copies import near_copies
 from molino.llm.packing import packed_documents
+from molino.llm.similar_vectors import linked_vectors
+from molino.llm.url_filter import judged_urls
 from molino.sources.tables import read_table
 
 
@@ -40,3 +43,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     fitted = fit_languages(docs.where(~held_out))
     return identified(docs.select("doc_id", held_out.alias("held_out"), "text"), fitted).drop("text")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by its characters."""
+    return judged_urls(read_table(spark, data_dir, "pages", ["page_id", "url"]))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked by a cosine of 0.95 or more, with the smallest id of each group."""
+    return linked_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), limit=0.95)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, by phrase or by notice."""
+    named = F.filter("places", lambda p: p["is_phrase"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform(named, lambda p: p["start"])
+    return license_scan(read_table(spark, data_dir, "documents", ["doc_id", "text"])).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"),
+    )
