@@ -79,7 +79,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
 
     # the highest cross-entropy of other known texts, by language
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, size=1 << 23):
+        for batch in by_size(batches, size=1 << 22):
             entropy, letters = fitted.entropies(batch["text"])
             column = {label: i for i, label in enumerate(fitted.models.labels)}
             own = np.array([column.get(x, -1) for x in batch["lang"].to_pylist()])
@@ -108,7 +108,7 @@ def identified(docs: DataFrame, fitted: LanguageModels | None) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.array([*fitted.models.labels, UNDETERMINED], object)
-        for batch in by_size(batches, size=1 << 23):
+        for batch in by_size(batches, size=1 << 22):
             entropy, letters = fitted.entropies(batch["text"].cast(pa.string()))
             best = entropy.argmin(axis=1)
             lowest = entropy.min(axis=1)
