@@ -9,6 +9,8 @@ from __future__ import annotations
 import numpy as np
 
 ROUNDS = 400
+#: Parts of the fitted repeats that are tried.
+SHARES = (1.0, 0.8, 0.5, 0.2)
 
 
 def few_piece_patterns(present: np.ndarray, capacity: int) -> np.ndarray:
@@ -55,15 +57,29 @@ def fill(counts: np.ndarray, capacity: int) -> list[tuple[int, list[int]]]:
 
     ``counts[n]`` is the number of pieces of length n, 1 <= n <= capacity.
     Rounded repeats of the fitted patterns come first; what is left over goes,
-    longest first, where it leaves the least room.
+    longest first, where it leaves the least room.  Patterns use up short
+    pieces that the left-overs may need, so several shares of the repeats are
+    tried and the plan with the fewest sequences is taken.
     """
-    left = np.asarray(counts, np.int64).copy()
+    counts = np.asarray(counts, np.int64)
+    part = counts.copy()
+    part[capacity] = 0
+    patterns = few_piece_patterns(np.flatnonzero(part), capacity)
+    repeats = non_negative_fit(patterns, part) if len(patterns) else np.zeros(0)
+    least = int((part * np.arange(capacity + 1)).sum()) / capacity
+    plans = []
+    for share in SHARES:
+        plan = _filled(part, capacity, patterns, np.rint(repeats * share).astype(np.int64))
+        plans.append((sum(n for n, _ in plan), plan))
+        if plans[-1][0] <= 1.001 * least:
+            break
+    whole = [(int(counts[capacity]), [capacity])] if counts[capacity] else []
+    return whole + min(plans, key=lambda x: x[0])[1]
+
+
+def _filled(counts: np.ndarray, capacity: int, patterns: np.ndarray, repeats: np.ndarray) -> list[tuple[int, list[int]]]:
+    left = counts.copy()
     done: list[tuple[int, list[int]]] = []
-    if left[capacity]:
-        done.append((int(left[capacity]), [capacity]))
-        left[capacity] = 0
-    patterns = few_piece_patterns(np.flatnonzero(left), capacity)
-    repeats = np.rint(non_negative_fit(patterns, left)).astype(np.int64) if len(patterns) else np.zeros(0, np.int64)
     for i in np.argsort(-repeats, kind="stable")[: int((repeats > 0).sum())]:
         lengths, times = np.unique(patterns[i][patterns[i] > 0], return_counts=True)
         n = int(min(repeats[i], (left[lengths] // times).min()))

@@ -125,6 +125,22 @@ def test_packing_holds_every_token(spark, documents):
         assert np.concatenate(own["ids"].to_list()).tolist() == [*plain.encode(row.text or "", add_special_tokens=False).ids, 2]
 
 
+def fewest_sequences(counts, capacity):
+    """A number of sequences that no packing can go below.
+
+    For every k: pieces over capacity - k share a sequence with none of length
+    k or more; those over half the capacity share it with no other such piece,
+    and leave only so much room for the pieces from k to half.
+    """
+    size, half, best = np.arange(capacity + 1), capacity // 2, 0
+    for k in range(1, half + 1):
+        alone, large, small = slice(capacity - k + 1, None), slice(half + 1, capacity - k + 1), slice(k, half + 1)
+        room = (counts[large] * (capacity - size[large])).sum()
+        over = max(0, (counts[small] * size[small]).sum() - room)
+        best = max(best, counts[alone].sum() + counts[large].sum() + -(-over // capacity))
+    return best
+
+
 def test_fill_uses_each_length_as_often_as_given():
     counts = np.random.default_rng(1).integers(0, 50, 65)
     counts[0] = 0
@@ -134,7 +150,5 @@ def test_fill_uses_each_length_as_often_as_given():
         assert sum(lengths) <= 64
         np.add.at(used, lengths, n)
     assert (used == counts).all()
-    # no two pieces of more than half the capacity fit together
-    least = max(np.ceil((counts * np.arange(65)).sum() / 64), counts[33:].sum())
-    assert sum(n for n, _ in plan) <= least * 1.02
+    assert sum(n for n, _ in plan) <= 1.02 * fewest_sequences(counts, 64)
     assert fill(np.zeros(65, int), 64) == []
