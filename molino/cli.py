@@ -93,7 +93,7 @@ def read_model(spark: SparkSession, args, out) -> None:
     print("data columns: " + ", ".join(require_columns(models)), file=out)
     report = model_report(models, args.places).orderBy("model_path", "saved_at", "class_index", "position")
     current = None
-    for row in report.collect():
+    for row in report.toLocalIterator():
         key = (row["model_path"], row["saved_at"], row["class_index"])
         if key != current:
             current = key

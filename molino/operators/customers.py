@@ -46,9 +46,8 @@ def usable(df: DataFrame) -> DataFrame:
 
 def quarantined(records: DataFrame) -> DataFrame:
     """Unusable records, copies counted once: cliente_id, recorded_at, reason."""
-    distinct = records.dropDuplicates(list(RECORD_KEY))
-    tagged = distinct.select(*RECORD_KEY, rejection_reason().alias("reason"))
-    return tagged.where(F.col("reason").isNotNull())
+    tagged = records.select(*RECORD_KEY, rejection_reason().alias("reason"))
+    return tagged.where(F.col("reason").isNotNull()).distinct()
 
 
 def latest_records(records: DataFrame) -> DataFrame:

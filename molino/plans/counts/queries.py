@@ -54,8 +54,8 @@ def current_runs(counts: DataFrame) -> DataFrame:
 def current_tables(counts: DataFrame) -> DataFrame:
     """stem, run_id, word, count of every stem's current table, copies counted once."""
     chosen = current_runs(counts)
-    rows = distinct_rows(counts).join(chosen, "run_id")
-    return rows.select("stem", "run_id", "word", "count")
+    rows = counts.select(*RUN_KEY, "count").join(chosen, "run_id")
+    return rows.select("stem", "run_id", "word", "count").distinct()
 
 
 def latest_count_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def word_count_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     last_two = ranked.where(F.col("age") <= 2)
     stems_with_two = last_two.where(F.col("age") == 2).select("stem")
     chosen = last_two.join(stems_with_two, "stem")
-    rows = distinct_rows(counts).join(chosen, "run_id")
+    rows = counts.select(*RUN_KEY, "count").join(chosen, "run_id").distinct()
     new = rows.where(F.col("age") == 1).select("stem", "word", F.col("count").alias("new_count"))
     old = rows.where(F.col("age") == 2).select("stem", "word", F.col("count").alias("old_count"))
     both = new.join(old, ["stem", "word"], "full_outer")

@@ -16,7 +16,7 @@ from molino.functions.split import hash_split as split_of
 from molino.operators import classifier
 from molino.operators.customers import prepared_customers, quarantined, upsert
 from molino.sources.storage import new_work_dir
-from molino.sources.tables import BANK_CUSTOMERS, arrival_batches, bank_customers, table_path
+from molino.sources.tables import BANK_CUSTOMERS, bank_customers, stored_batches, table_path
 from molino.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -87,8 +87,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = counts.select(
         F.explode(
             F.array(
-                F.struct(F.lit(0).alias("label"), F.col("n0").alias("n"), (F.col("n0") / total).alias("share")),
-                F.struct(F.lit(1).alias("label"), F.col("n1").alias("n"), (F.col("n1") / total).alias("share")),
+                F.struct(F.lit(0).alias("label"), F.col("n0").alias("n"), F.try_divide(F.col("n0"), total).alias("share")),
+                F.struct(F.lit(1).alias("label"), F.col("n1").alias("n"), F.try_divide(F.col("n1"), total).alias("share")),
             )
         ).alias("r")
     )
@@ -271,13 +271,13 @@ def customer_upsert(
 ) -> DataFrame:
     """Merge customer records batch by batch (arrival order) into the current customer table."""
     table = VersionedTable(spark, table_root or new_work_dir(spark, "customer_upsert"))
-    raw = arrival_batches(spark.read.parquet(table_path(data_dir, BANK_CUSTOMERS)), n_batches)
+    raw = stored_batches(spark.read.parquet(table_path(data_dir, BANK_CUSTOMERS)), n_batches)
     for b in range(n_batches):
         if table.is_committed(b):
             continue
         previous = [v for v in table.committed_versions() if v < b]
         current = table.read(previous[-1]) if previous else None
-        table.commit(upsert(current, raw.where(F.col("batch") == b).drop("batch", "arrival")), b)
+        table.commit(upsert(current, raw.where(F.col("batch") == b).drop("batch")), b)
     return table.read()
 
 

@@ -86,7 +86,7 @@ def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each weight changed between consecutive versions of the same folder (same shape)."""
     versions = _versions(spark, data_dir)
     shapes = versions.select(
-        "model_path", "saved_at", F.col("coefficientMatrix.numRows").alias("rows"), "numFeatures"
+        "model_path", F.unix_micros("saved_at").alias("saved_at"), F.col("coefficientMatrix.numRows").alias("rows"), "numFeatures"
     )
     # Versions are numbered in one global (model_path, saved_at) order by a
     # range sort, so a folder with very many versions is spread over many
@@ -101,7 +101,10 @@ def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rows").alias("prev_rows"),
         F.col("numFeatures").alias("prev_features"),
     )
-    pairs = cur.join(prev, "seq").where(
+    # times are numbers until here, as they pass through pandas, which would read them in the session's zone
+    pairs = cur.join(prev, "seq").withColumns(
+        {c: F.timestamp_micros(c) for c in ("saved_at", "prev_saved_at")}
+    ).where(
         (F.col("model_path") == F.col("prev_model_path"))
         & (F.col("rows") == F.col("prev_rows"))
         & (F.col("numFeatures") == F.col("prev_features"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from molino.functions.text import code_points
 from molino.operators.counting import count_words
-from molino.operators.lines import distinct_lines
+from molino.operators.lines import LINE_KEY, distinct_lines
 from molino.operators.sketches import count_min_sketch, heavy_hitters, sketch_estimates
 from molino.operators.tokens import drop_stop_words, token_rows
 from molino.sources.tables import corpus_lines
@@ -50,7 +50,8 @@ def approx_line_length_quantiles(
     spark: SparkSession, data_dir: str, accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate line-length quantiles; rank error at most ``1 / accuracy`` of the lines."""
-    lengths = distinct_lines(corpus_lines(spark, data_dir)).select(code_points(F.col("value")).alias("length"))
+    lines = corpus_lines(spark, data_dir, [*LINE_KEY, "value"])
+    lengths = lines.select(*LINE_KEY, code_points(F.col("value")).alias("length")).distinct()
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     est = lengths.agg(F.percentile_approx("length", qs, accuracy).alias("est"))
     pairs = est.select(F.arrays_zip(qs.alias("q"), F.col("est").alias("length_estimate")).alias("p"))
@@ -64,10 +65,12 @@ def sampled_word_counts(
 ) -> DataFrame:
     """Kept-word counts from a Bernoulli sample of lines, scaled up by ``1 / fraction``.
 
-    Columns: word, sample_count, count_estimate.  Sampling is per line, after
-    de-duplication, so every line has the same chance of being drawn.
+    Columns: word, sample_count, count_estimate.  A line is drawn by a hash of
+    its file and number, so stored copies are drawn alike, every line has the
+    same chance, and reruns draw the same lines.
     """
-    lines = distinct_lines(corpus_lines(spark, data_dir)).sample(fraction=fraction, seed=seed)
+    draw = F.shiftrightunsigned(F.xxhash64(*LINE_KEY, F.lit(seed)), 11) / float(1 << 53)
+    lines = distinct_lines(corpus_lines(spark, data_dir).where(draw < fraction))
     counts = count_words(_kept_tokens(lines)).withColumnRenamed("count", "sample_count")
     return counts.withColumn(
         "count_estimate", F.round(F.col("sample_count") / F.lit(fraction)).cast("bigint")

@@ -17,7 +17,7 @@ from molino.operators.ranking import top_k
 from molino.operators.tokens import DEFAULT_STOP_WORDS, drop_stop_words, token_rows
 from molino.sources.sinks import counts_table_path, write_counts_table
 from molino.sources.storage import new_work_dir
-from molino.sources.tables import CORPUS_LINES, arrival_batches, corpus_lines, table_path
+from molino.sources.tables import CORPUS_LINES, corpus_lines, stored_batches, table_path
 from molino.sources.text_files import read_text_lines
 from molino.sources.versioned import VersionedTable
 
@@ -135,10 +135,10 @@ def apply_counts_batch(spark: SparkSession, batch_lines: DataFrame, state_root:
     if earlier:
         seen = spark.read.parquet(*[seen_log._data(v) for v in earlier])
         fresh = fresh.join(seen, list(LINE_KEY), "left_anti")
-    new_lines = seen_log.commit(fresh, batch)
+    seen_log.commit(fresh.select(*LINE_KEY), batch)
     previous = [v for v in counts.committed_versions() if v < batch]
     current = counts.read(previous[-1]) if previous else None
-    return counts.commit(merge_word_counts(current, kept_word_counts(new_lines)), batch)
+    return counts.commit(merge_word_counts(current, kept_word_counts(fresh)), batch)
 
 
 def incremental_word_counts(
@@ -146,8 +146,8 @@ def incremental_word_counts(
 ) -> DataFrame:
     """Keep a word-counts table current as lines arrive, batch by batch in row order."""
     root = state_root or new_work_dir(spark, "incremental_word_counts")
-    raw = arrival_batches(spark.read.parquet(table_path(data_dir, CORPUS_LINES)), n_batches)
+    raw = stored_batches(spark.read.parquet(table_path(data_dir, CORPUS_LINES)), n_batches)
     result = None
     for b in range(n_batches):
-        result = apply_counts_batch(spark, raw.where(F.col("batch") == b).drop("batch", "arrival"), root, b)
+        result = apply_counts_batch(spark, raw.where(F.col("batch") == b).drop("batch"), root, b)
     return result

@@ -8,7 +8,7 @@ cleaning (see :mod:`molino.functions.text`): ascii mode unless stated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molino.functions.text import (
@@ -41,6 +41,11 @@ def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return distinct_lines(corpus_lines(spark, data_dir), columns or ("value",))
 
 
+def _measured_lines(spark: SparkSession, data_dir: str, *measures: Column) -> DataFrame:
+    """Distinct lines with ``measures`` of their value; only the measures are shuffled, not the text."""
+    return corpus_lines(spark, data_dir, [*LINE_KEY, "value"]).select(*LINE_KEY, *measures).distinct()
+
+
 def _kept_tokens(spark: SparkSession, data_dir: str, keep=(), charset: str = "ascii") -> DataFrame:
     """Word occurrences without stop words, carrying ``keep`` line columns."""
     extra = [c for c in keep if c not in LINE_KEY]
@@ -69,11 +74,12 @@ def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: all lines, blank lines (empty or whitespace/BOM only) and NULL lines."""
-    lines = _lines(spark, data_dir)
+    blank = is_blank(F.col("value")).alias("blank")
+    lines = _measured_lines(spark, data_dir, blank, F.col("value").isNull().alias("missing"))
     return lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(is_blank(F.col("value")), 1)).alias("n_blank"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
+        F.count(F.when(F.col("blank"), 1)).alias("n_blank"),
+        F.count(F.when(F.col("missing"), 1)).alias("n_null"),
     )
 
 
@@ -118,17 +124,16 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_lines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` longest lines in code points, ties by file_path then line_no."""
-    lines = _lines(spark, data_dir).select(
-        "file_path", "line_no", code_points(F.col("value")).alias("length")
-    )
+    lines = _measured_lines(spark, data_dir, code_points(F.col("value")).alias("length"))
     order = [F.col("length").desc(), F.col("file_path").asc(), F.col("line_no").asc()]
     return top_k(lines, k, order).select("rank", "file_path", "line_no", "length")
 
 
 def line_length_stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, characters, longest line, tokens (stop words kept), tokens per line."""
-    lines = _lines(spark, data_dir).select(
-        "file_path",
+    lines = _measured_lines(
+        spark,
+        data_dir,
         code_points(F.col("value")).alias("length"),
         F.coalesce(F.size(tokenize(F.col("value"))), F.lit(0)).alias("n_tok"),
     )
@@ -205,7 +210,7 @@ def content_tokens_by_list(spark: SparkSession, data_dir: str, list_name: str =
     """Word counts after removing the stop words of a named list from the stop-list table."""
     listed = stop_lists(spark, data_dir).where(F.col("list_name") == list_name)
     toks = token_rows(_lines(spark, data_dir), keep=(), with_position=False)
-    return count_words(drop_listed_words(toks, listed))
+    return drop_listed_words(count_words(toks), listed)
 
 
 def stop_word_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +276,8 @@ def word_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_words_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: kept words first seen that day, and all distinct kept words seen that day."""
-    lines = _lines(spark, data_dir, "value", "modified_at").withColumn("day", utc_day(F.col("modified_at")))
+    # stored copies of a line cannot add a pair, so they need no removing first
+    lines = corpus_lines(spark, data_dir, ["value", "modified_at"]).withColumn("day", utc_day(F.col("modified_at")))
     pairs = drop_stop_words(token_rows(lines, keep=("day",), with_position=False)).distinct()
     first = pairs.groupBy("word").agg(F.min("day").alias("day"))
     n_new = first.groupBy("day").agg(F.count(F.lit(1)).alias("n_new_words"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from molino.sources.storage import reliable_checkpoint
+from molino.sources.storage import new_work_dir, reliable_checkpoint
 
 CORPUS_LINES = "corpus_lines"
 COUNT_TABLES = "count_tables"
@@ -58,11 +58,6 @@ def stop_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STOP_LISTS)
 
 
-# Up to this many input files, the per-file offsets of arrival_batches are
-# broadcast (one row per file: a path and two counts, a few MB at most).
-MAX_BROADCAST_FILES = 100_000
-
-
 def arrival_batches(lines: DataFrame, n_batches: int) -> DataFrame:
     """Tag raw rows with ``arrival`` (0-based stored position) and ``batch`` 0..n-1.
 
@@ -83,8 +78,6 @@ def arrival_batches(lines: DataFrame, n_batches: int) -> DataFrame:
             F.sum("_n").over(by_path.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
         )
     )
-    if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     arrival = F.col("_start") + F.col("_row")
     size = F.greatest(F.lit(1), F.ceil(F.col("_total") / F.lit(n_batches)))
     return tagged.join(offsets, "_src").select(
@@ -92,3 +85,14 @@ def arrival_batches(lines: DataFrame, n_batches: int) -> DataFrame:
         arrival.alias("arrival"),
         F.floor(arrival / size).cast("int").alias("batch"),
     )
+
+
+def stored_batches(lines: DataFrame, n_batches: int) -> DataFrame:
+    """``lines`` with their ``batch`` of :func:`arrival_batches`, stored by batch in the shared folder.
+
+    A filter on ``batch`` then reads that batch alone, so working through all
+    batches reads the table once.
+    """
+    path = new_work_dir(lines.sparkSession, "arrivals")
+    arrival_batches(lines, n_batches).drop("arrival").write.partitionBy("batch").parquet(path)
+    return lines.sparkSession.read.parquet(path)

@@ -3,8 +3,10 @@
 Every job keeps its progress in a checkpoint under ``state_root`` and
 publishes its results as a :class:`~molino.sources.versioned.VersionedTable`
 whose versions are numbered by micro-batch id.  After a stop, Spark replays
-an unfinished micro-batch with the same rows; a batch whose version is
-already committed is skipped, so nothing is lost or applied twice.
+an unfinished micro-batch with the same rows.  A batch whose version is
+already committed is read in full, as Spark's state store requires, but not
+merged again; the tables that follow from it are written again, so nothing is
+lost or applied twice.
 
 Stateful de-duplication and aggregation run in Spark's state store; the
 ``foreachBatch`` sinks only merge each batch's changed rows into the
@@ -64,17 +66,23 @@ def replace_rows(current: DataFrame | None, changed: DataFrame, key: Sequence[st
     return kept.unionByName(changed)
 
 
-def _merging_sink(table: VersionedTable, key: Sequence[str], after: Callable[[DataFrame, int], None] | None = None):
+def _read_in_full(batch: DataFrame) -> None:
+    batch.write.format("noop").mode("overwrite").save()
+
+
+def _merging_sink(table: VersionedTable, key: Sequence[str], after: Callable[[DataFrame, DataFrame, int], None] | None = None):
     """A foreachBatch sink that merges each batch's changed rows into ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
         batch = batch.persist()
         try:
-            published = table.commit(replace_rows(_previous(table, batch_id), batch, key), batch_id)
+            if table.is_committed(batch_id):
+                _read_in_full(batch)
+                published = table.read(batch_id)
+            else:
+                published = table.commit(replace_rows(_previous(table, batch_id), batch, key), batch_id)
             if after is not None:
-                after(published, batch_id)
+                after(published, batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -106,7 +114,7 @@ def start_top_words(lines: DataFrame, state_root: str, k: int = 20, available_no
     table = VersionedTable(spark, f"{state_root}/counts")
     top = VersionedTable(spark, f"{state_root}/top")
 
-    def publish_top(counts: DataFrame, batch_id: int) -> None:
+    def publish_top(counts: DataFrame, batch: DataFrame, batch_id: int) -> None:
         top.commit(top_k(counts, k, by_count_then_word()).select("rank", "word", "count"), batch_id)
 
     sink = _merging_sink(table, ["word"], after=publish_top)
@@ -116,17 +124,16 @@ def start_top_words(lines: DataFrame, state_root: str, k: int = 20, available_no
 def start_windowed_word_counts(
     lines: DataFrame, state_root: str, allowance: str = "30 days", available_now: bool = True
 ) -> StreamingQuery:
-    """Word counts per UTC day of modification, with late files up to ``allowance``.
+    """Word counts per UTC day of modification, however late a file arrives.
 
-    ``<state_root>/counts`` always holds every day's current counts; a day's
-    counts are also appended to ``<state_root>/closed`` once the stream's
-    progress has passed the end of that day by ``allowance``, when no line for
-    it can arrive any more.  Lines later than the allowance would be dropped,
-    so the allowance must exceed the lateness of the input.
+    ``<state_root>/counts`` always holds every day's current counts.  A day's
+    counts are also published in ``<state_root>/closed`` once the stream's
+    progress has passed the end of that day by ``allowance``, and again with
+    each batch that brings more lines for it; the latest version with a day
+    holds its counts.
     """
     spark = lines.sparkSession
-    watermarked = lines.select(*LINE_KEY, "value", "modified_at").withWatermark("modified_at", allowance)
-    distinct = watermarked.dropDuplicates([*LINE_KEY, "modified_at"])
+    distinct = lines.select(*LINE_KEY, "value", "modified_at").dropDuplicates([*LINE_KEY, "modified_at"])
     toks = drop_stop_words(token_rows(distinct, keep=("modified_at",), with_position=False))
     counts = toks.groupBy(F.window("modified_at", "1 day").alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
     counts = counts.select(utc_day(F.col("w.start")).alias("day"), "word", "count")
@@ -135,7 +142,7 @@ def start_windowed_word_counts(
     closed = VersionedTable(spark, f"{state_root}/closed")
     allowance_us = _interval_micros(spark, allowance)
 
-    def close_days(published: DataFrame, batch_id: int) -> None:
+    def close_days(published: DataFrame, batch: DataFrame, batch_id: int) -> None:
         before = _previous(progress, batch_id)
         old_mark = before.first()["mark"] if before is not None else None
         newest = published.agg(F.max("day").alias("d")).first()["d"]
@@ -145,14 +152,16 @@ def start_windowed_word_counts(
         if newest is not None:
             new_mark = (newest - _EPOCH).days * DAY_MICROS - allowance_us
         mark = max([m for m in (old_mark, new_mark) if m is not None], default=None)
+        if mark is not None:
+            day_end = (F.unix_date(F.col("day")).cast("bigint") + F.lit(1)) * F.lit(DAY_MICROS)
+            changed = published.join(batch.select("day").distinct(), "day", "left_semi")
+            if old_mark is not None:
+                newly = published.where((day_end <= F.lit(mark)) & (day_end > F.lit(old_mark)))
+                changed = changed.where(day_end <= F.lit(old_mark)).unionByName(newly)
+            else:
+                changed = published.where(day_end <= F.lit(mark))
+            closed.commit(changed, batch_id)
         progress.commit(spark.createDataFrame([(mark,)], "mark bigint"), batch_id)
-        if mark is None:
-            return
-        day_end = (F.unix_date(F.col("day")).cast("bigint") + F.lit(1)) * F.lit(DAY_MICROS)
-        newly = day_end <= F.lit(mark)
-        if old_mark is not None:
-            newly = newly & (day_end > F.lit(old_mark))
-        closed.commit(published.where(newly), batch_id)
 
     sink = _merging_sink(table, ["day", "word"], after=close_days)
     return _start(counts, state_root, sink, available_now=available_now)
@@ -188,7 +197,7 @@ def start_late_lines(lines: DataFrame, state_root: str, max_days_behind: int = 1
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if late.is_committed(batch_id):
-            return
+            return _read_in_full(batch)
         batch = batch.withColumn("day", utc_day(F.col("modified_at"))).persist()
         try:
             before = _previous(progress, batch_id)
@@ -247,19 +256,18 @@ def start_customer_scoring(
     state_root: str,
     intercept: float,
     weights: Sequence[float],
-    allowance: str = "30 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Score each arriving usable record (age and balance present) with fixed model weights.
 
-    Stored copies of a record are scored once; state for de-duplication is
-    kept for ``allowance`` of event time.  Scores are appended to
+    Stored copies of a record are scored once, however far apart they arrive.
+    Scores are appended to
     ``<state_root>/scores`` by a file sink, exactly once per record.
     """
     usable = records.where(
         F.col("edad").isNotNull() & F.col("saldo").isNotNull() & ~F.isnan("saldo")
     )
-    distinct = usable.withWatermark("recorded_at", allowance).dropDuplicates(["cliente_id", "recorded_at"])
+    distinct = usable.dropDuplicates(["cliente_id", "recorded_at"])
     scored = classifier.score(distinct, intercept, weights).select(
         "cliente_id", "recorded_at", "margin", "probability", "prediction"
     )

@@ -165,3 +165,12 @@ def test_arrival_batches_span_files_in_order(spark, scratch_dir):
     assert [(r["part"], r["k"]) for r in got] == [(i, k) for i, n in enumerate(sizes) for k in range(n)]
     assert [r["arrival"] for r in got] == list(range(20))
     assert [r["batch"] for r in got] == [a // 5 for a in range(20)]
+
+
+def test_class_balance_without_customers(spark, scratch_dir):
+    from molino.plans.customers.queries import class_balance
+
+    schema = "cliente_id bigint, edad int, saldo double, comprara_producto int, recorded_at timestamp"
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{scratch_dir}/no_customers/bank_customers.parquet")
+    rows = class_balance(spark, f"{scratch_dir}/no_customers").orderBy("label").collect()
+    assert [tuple(r) for r in rows] == [(0, 0, None), (1, 0, None)]
