@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molino.sources.storage import reliable_checkpoint
+from molino.llm.tables import written
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -14,41 +14,23 @@ def components(edges: DataFrame) -> DataFrame:
     The component is the smallest node that links lead to.  Each round points
     every neighbour of a node at the smallest one (first the larger
     neighbours, then the smaller), which halves long chains; rounds end when
-    the links no longer change.  A node with very many links is a skewed join
-    key but never a group in memory.  Rounds are kept in the shared
-    checkpoint folder, so a lost executor costs one round at most.  Nodes
-    linked only with themselves, and null ones, are left out.
+    each node is linked with the smallest one alone, so links that form stars
+    need no round.  A node with very many links is a skewed join key but never
+    a group in memory.  Rounds are written to the shared folder, so a lost
+    executor costs one round at most.  Nodes linked only with themselves, and
+    null ones, are left out.
     """
-    links = reliable_checkpoint(_downward(edges, F.col("a"), F.col("b")))
-    before = _summary(links)
-    while before[0]:
-        both = links.union(links.select("lo", "hi")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = _downward(both.join(least, "u").where("v > u"), F.col("v"), F.col("m"))
-        least = larger.groupBy("hi").agg(F.min("lo").alias("m"))
-        smaller = larger.join(least, "hi")
-        links = reliable_checkpoint(
-            _downward(
-                smaller.select(F.explode(F.array(F.struct("lo", "m"), F.struct(F.col("hi").alias("lo"), "m"))).alias("e")),
-                F.col("e.lo"),
-                F.col("e.m"),
-            )
-        )
-        after = _summary(links)
-        if after == before:
-            break
-        before = after
-    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
-    return links.toDF("node", "component").union(roots)
-
-
-def _downward(rows: DataFrame, a: Column, b: Column) -> DataFrame:
-    return rows.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where("hi != lo").distinct()
-
-
-def _summary(links: DataFrame) -> tuple[int, int | None]:
-    row = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
-    return row[0], row[1]
+    hi, lo = F.greatest("a", "b"), F.least("a", "b")
+    links = written(edges.where("a != b").select(hi.alias("hi"), lo.alias("lo")).distinct(), "links")
+    while True:
+        ends = links.select("lo", F.explode(F.array("hi", "lo")).alias("node"))
+        least = written(ends.groupBy("node").agg(F.min("lo").alias("component"), F.max("lo").alias("last")), "least_neighbours")
+        if not least.agg(F.max(F.col("component") != F.col("last"))).first()[0]:
+            return least.select("node", "component")
+        larger = links.join(least.select(F.col("node").alias("lo"), "component"), "lo").select("hi", F.col("component").alias("lo"))
+        lowest = larger.groupBy("hi").agg(F.min("lo").alias("m"))
+        smaller = larger.join(lowest, "hi").where("lo != m").select("lo", "m").distinct()
+        links = written(lowest.union(smaller).toDF("hi", "lo"), "links")
 
 
 def bucket_links(buckets: DataFrame) -> DataFrame:

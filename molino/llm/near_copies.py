@@ -10,7 +10,7 @@ shingle sets.
 Documents with equal sets are one class and are compared once.  Classes that
 share a band form clusters, cut into blocks of bounded size, so neither many
 copies nor one large group of near copies meets in one task, and links within a
-group are passed on as a spanning forest instead of as all pairs.
+group are passed on as one link per class instead of as all pairs.
 """
 
 from __future__ import annotations
@@ -129,6 +129,7 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
     # one class per distinct set; its first row stands for it
     classes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("node"))
     first = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
+    first = written(first, "shingle_classes")
     clusters = components(bucket_links(first.select(F.explode("bands").alias("bucket"), "node")))
     members = clusters.join(first.select("node", "row_key", "set_id", "n_shingles"), "node").select(
         "node", F.col("component").alias("cluster"), F.col("n_shingles").alias("weight"), "row_key", "set_id"
@@ -149,7 +150,7 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
 
 
 def _links_in_clusters(keyed: DataFrame, first: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
-    """Confirmed links ``a``, ``b`` between classes that share a cluster: a spanning forest of them."""
+    """Confirmed links ``a``, ``b`` between classes that share a cluster: each linked class with the smallest it leads to within a group."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -183,7 +184,9 @@ def _links_in_clusters(keyed: DataFrame, first: DataFrame, members: DataFrame, p
             sizes = common.diagonal()
             similar = likely[np.ix_(used, used)] & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
             forest = Forest(len(used))
-            links = [(nodes[used[i]], nodes[used[j]]) for i, j in np.argwhere(similar).tolist() if forest.join(i, j)]
+            for i, j in np.argwhere(similar).tolist():
+                forest.join(i, j)
+            links = [(nodes[used[i]], nodes[used[forest.root(i)]]) for i in range(len(used)) if forest.root(i) != i]
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     return groups.groupBy("cluster", "left", "right").applyInArrow(confirm, "a bigint, b bigint")

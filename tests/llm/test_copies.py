@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from molino.llm.components import components
@@ -83,3 +84,18 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(200)] + [(500, 501), (501, 500), (7, 7), (None, 3)]
     found = dict(components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
     assert found == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_components_of_random_links(spark):
+    rng = np.random.default_rng(3)
+    chain = [(i, i + 1) for i in range(1000, 1060)]
+    star = [(5000, i) for i in range(4900, 4990)]
+    edges = [*rng.integers(0, 400, (260, 2)).tolist(), *chain, *star, *chain[:3], (None, 7), (9000, 9000)]
+    smallest = {n: n for a, b in edges if a is not None and a != b for n in (a, b)}
+    for _ in smallest:
+        for a, b in edges:
+            if a is not None and a != b:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    found = components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
+    assert sorted(map(tuple, found)) == sorted(smallest.items())
+    assert components(spark.createDataFrame([], "a bigint, b bigint")).collect() == []
