@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 DENSE = 1
 SPARSE = 0
+CELLS = "array<struct<class_index:int,position:int,weight:double>>"
 
 
 def _range(n: Column) -> Column:
@@ -32,44 +33,54 @@ def _range(n: Column) -> Column:
     return F.when(n > F.lit(0), F.sequence(F.lit(0), n - F.lit(1))).otherwise(F.array().cast("array<int>"))
 
 
-def _sparse_lookup(ptrs: Column, idx: Column, values: Column, outer: Column, inner: Column) -> Column:
-    start = F.get(ptrs, outer)
-    length = F.get(ptrs, outer + F.lit(1)) - start
-    ok = (start >= F.lit(0)) & (length > F.lit(0))
-    part_idx = F.slice(idx, start + F.lit(1), F.greatest(length, F.lit(0)))
-    part_val = F.slice(values, start + F.lit(1), F.greatest(length, F.lit(0)))
-    pos = F.array_position(part_idx, inner)
-    found = F.when(pos > F.lit(0), F.element_at(part_val, pos.cast("int")))
-    return F.when(ok, F.coalesce(found, F.lit(0.0))).otherwise(F.lit(0.0))
+def _dense_cells(m: Column, n_features: Column) -> Column:
+    """Cells of a dense matrix, row by row."""
 
+    def weight(r: Column, j: Column) -> Column:
+        by_row = F.get(m["values"], r * m["numCols"] + j)
+        return F.when(m["isTransposed"], by_row).otherwise(F.get(m["values"], j * m["numRows"] + r))
 
-def matrix_value(m: Column, r: Column, j: Column) -> Column:
-    """The weight at class row ``r`` and feature column ``j`` (both 0-based)."""
-    t = m["isTransposed"]
-    dense = F.when(t, F.get(m["values"], r * m["numCols"] + j)).otherwise(
-        F.get(m["values"], j * m["numRows"] + r)
+    return F.flatten(
+        F.transform(
+            _range(m["numRows"]), lambda r: F.transform(_range(n_features), lambda j: _cell(r, j, weight(r, j)))
+        )
     )
-    sparse = F.when(
-        t, _sparse_lookup(m["colPtrs"], m["rowIndices"], m["values"], r, j)
-    ).otherwise(_sparse_lookup(m["colPtrs"], m["rowIndices"], m["values"], j, r))
-    return F.when(m["type"] == F.lit(DENSE), dense).otherwise(sparse)
 
 
-def weight_cells(m: Column, n_features: Column) -> Column:
-    """array<struct<class_index, position, weight>> over every class row and feature."""
-    return F.flatten(
-        F.transform(
-            _range(m["numRows"]),
-            lambda r: F.transform(
-                _range(n_features),
-                lambda j: F.struct(
-                    r.alias("class_index"),
-                    (j + F.lit(1)).alias("position"),
-                    matrix_value(m, r, j).alias("weight"),
-                ),
+def _sparse_cells(m: Column, n_features: Column) -> Column:
+    """The stored cells of a sparse matrix, each read once, and a zero for every other place."""
+    ptrs, by_row = m["colPtrs"], m["isTransposed"]
+
+    def entries(outer: Column) -> Column:
+        start = F.get(ptrs, outer)
+        length = F.get(ptrs, outer + F.lit(1)) - start
+        part = lambda values: F.slice(values, start + F.lit(1), length)
+        cells = F.zip_with(
+            part(m["rowIndices"]),
+            part(m["values"]),
+            lambda inner, value: _cell(
+                F.when(by_row, outer).otherwise(inner), F.when(by_row, inner).otherwise(outer), F.coalesce(value, F.lit(0.0))
             ),
         )
-    )
+        return F.when((start >= F.lit(0)) & (length > F.lit(0)), cells).otherwise(F.array().cast(CELLS))
+
+    inside = lambda c: c["class_index"].between(0, m["numRows"] - 1) & c["position"].between(1, n_features)
+    stored = F.filter(F.flatten(F.transform(_range(F.size(ptrs) - F.lit(1)), entries)), inside)
+    width = n_features.cast("bigint")
+    places = F.transform(stored, lambda c: c["class_index"] * width + c["position"] - F.lit(1))
+    n = m["numRows"] * width
+    everywhere = F.when(n > F.lit(0), F.sequence(F.lit(0).cast("bigint"), n - F.lit(1))).otherwise(F.array().cast("array<bigint>"))
+    zero = lambda p: _cell(F.floor(p / width).cast("int"), (p % width).cast("int"), F.lit(0.0))
+    return F.concat(stored, F.transform(F.array_except(everywhere, places), zero))
+
+
+def _cell(r: Column, j: Column, weight: Column) -> Column:
+    return F.struct(r.alias("class_index"), (j + F.lit(1)).alias("position"), weight.alias("weight"))
+
+
+def weight_cells(m: Column, n_features: Column) -> Column:
+    """array<struct<class_index, position, weight>> over every class row and feature, in time linear in their number."""
+    return F.when(m["type"] == F.lit(DENSE), _dense_cells(m, n_features)).otherwise(_sparse_cells(m, n_features))
 
 
 def intercept_value(v: Column, r: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from molino.functions.split import hash_split as split_of
 from molino.operators import classifier
 from molino.operators.customers import prepared_customers, quarantined, upsert
+from molino.operators.ranking import rank_with_running_totals
 from molino.sources.storage import new_work_dir
 from molino.sources.tables import BANK_CUSTOMERS, bank_customers, stored_batches, table_path
 from molino.sources.versioned import VersionedTable
@@ -190,6 +191,32 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, num_bins: int = 1000) ->
     )
 
 
+def purchase_gains_table(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
+    """Share of all buyers reached by contacting held-out customers in order of their score.
+
+    Customers are cut into ``groups`` from the highest margin to the lowest,
+    ties by id; sizes differ by one at most, larger groups first.
+    ``buyer_share`` counts the buyers up to and including the group and is null
+    without buyers.
+    """
+    _, intercept, weights, _, test = _fitted(spark, data_dir)
+    scored = classifier.score(test, intercept, weights).select(
+        "cliente_id", "margin", "probability", F.col("label").cast("int").alias("buyer"), F.lit(1).alias("customer")
+    )
+    ranked = rank_with_running_totals(scored, [F.col("margin").desc(), F.col("cliente_id")], sums=["buyer", "customer"])
+    size = F.floor(F.col("total_customer") / groups)
+    larger = F.col("total_customer") % groups
+    in_larger = larger * (size + 1)
+    tenth = F.when(F.col("rank") <= in_larger, F.ceil(F.col("rank") / (size + 1))).otherwise(
+        larger + F.ceil((F.col("rank") - in_larger) / F.greatest(size, F.lit(1)))
+    )
+    return ranked.groupBy(tenth.cast("int").alias("tenth")).agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.try_divide(F.max("running_buyer"), F.max("total_buyer")).alias("buyer_share"),
+        F.avg("probability").alias("mean_probability"),
+    )
+
+
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` held-out customers with the smallest ids, with label and predicted class."""
     _, intercept, weights, _, test = _fitted(spark, data_dir)

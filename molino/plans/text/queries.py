@@ -33,6 +33,7 @@ from molino.operators.tokens import (
     line_words,
     token_rows,
 )
+from molino.sources.storage import reliable_checkpoint
 from molino.sources.tables import corpus_lines, stop_lists
 
 
@@ -300,12 +301,55 @@ def distinct_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hapax_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept words occurring exactly once, with the file and line of that occurrence."""
-    toks = _kept_tokens(spark, data_dir, keep=LINE_KEY)
-    once = toks.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct(*LINE_KEY)).alias("at")
-    )
-    return once.where(F.col("n") == 1).select("word", "at.file_path", "at.line_no")
+    """Kept words occurring exactly once, with the file and line of that occurrence.
+
+    Words carry two 64-bit hashes of their file's path instead of the path, so
+    the aggregate keeps fixed-width values only; the paths of the few words
+    left are joined back.
+    """
+    hashes = {"file_a": F.xxhash64("file_path"), "file_b": F.xxhash64("file_path", F.lit(1))}
+    place = ["line_no", *hashes]
+    toks = drop_stop_words(token_rows(_lines(spark, data_dir).withColumns(hashes), keep=place, with_position=False))
+    once = toks.groupBy("word").agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(c) for c in place]).where(F.col("n") == 1)
+    files = corpus_lines(spark, data_dir, ["file_path"]).distinct().withColumns(hashes)
+    return once.join(files, list(hashes)).select("word", "file_path", "line_no")
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of kept words that follow each other in a line: count, and lift over chance.
+
+    A stop word between two words keeps them apart.  ``lift`` is
+    ``count * N / (n1 * n2)`` with the occurrences of both words and of all
+    kept words.
+    """
+    words = F.col("words")
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.struct(a.alias("word1"), b.alias("word2")))
+    pairs = line_words(_lines(spark, data_dir)).select(F.explode(pairs).alias("p")).select("p.*")
+    stop = distinct_stop_words(DEFAULT_STOP_WORDS)
+    pairs = pairs.where(~F.col("word1").isin(stop) & ~F.col("word2").isin(stop))
+    counts = pairs.groupBy("word1", "word2").agg(F.count(F.lit(1)).alias("count"))
+    single = reliable_checkpoint(_kept_counts(spark, data_dir))
+    total = float(single.agg(F.sum("count")).first()[0] or 0)
+    first = single.select(F.col("word").alias("word1"), F.col("count").cast("double").alias("n1"))
+    second = single.select(F.col("word").alias("word2"), F.col("count").cast("double").alias("n2"))
+    lift = F.col("count") * F.lit(total) / (F.col("n1") * F.col("n2"))
+    return counts.join(first, "word1").join(second, "word2").select("word1", "word2", "count", lift.alias("lift"))
+
+
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most characteristic of each file: frequent in it, rare in other files.
+
+    The score is the word's occurrences in the file times
+    ``ln((files + 1) / (files with the word + 1))``, to six places.
+    """
+    n_files = corpus_lines(spark, data_dir, ["file_path"]).distinct().count()
+    per_file = reliable_checkpoint(count_words(_kept_tokens(spark, data_dir, keep=("file_path",)), by=("file_path",)))
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    score = F.round(F.col("count") * F.log(F.lit(n_files + 1.0) / (F.col("n_files") + 1)), 6)
+    scored = per_file.join(spread, "word").select("file_path", "word", score.alias("score"))
+    best = top_k_per_group(scored, ["file_path"], k, [F.col("score").desc(), F.col("word").asc()])
+    return best.select("file_path", "rank", "word", "score")
 
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,17 @@ def test_sparse_layouts_decode_the_same(spark):
     assert all(r["ok"] for r in df.select(is_consistent().alias("ok")).collect())
 
 
+def test_wide_sparse_models_decode_in_linear_time(spark):
+    n = 100_000
+    stored = list(range(0, n, 2))
+    m = (0, 1, n, [0, len(stored)], stored, [float(i + 1) for i in stored], True)
+    df = spark.createDataFrame([("wide", n, m)], f"model_path string, numFeatures int, coefficientMatrix {MATRIX}")
+    weights = decoded_weights(df, key=("model_path",))
+    total = sum(i + 1 for i in stored)
+    row = weights.agg(F.count_distinct("position"), F.count("*"), F.sum("weight"), F.sum(F.when(F.col("weight") == F.col("position"), 1))).first()
+    assert tuple(row) == (n, n, float(total), len(stored))
+
+
 def test_multinomial_dense_column_major(spark):
     # 2 classes x 3 features stored column-major: [[1, 2, 3], [4, 5, 6]].
     m = (1, 2, 3, None, None, [1.0, 4.0, 2.0, 5.0, 3.0, 6.0], False)

@@ -220,3 +220,25 @@ def test_roc_auc_of_scores_matches_pairs(spark):
     labels = rng.integers(0, 2, 400)
     df = spark.createDataFrame([(float(m), int(l)) for m, l in zip(margins, labels)], "margin double, label int")
     assert classifier.roc_auc(df) == pytest.approx(_auc(margins, labels), abs=1e-12)
+
+
+def test_gains_table_matches_a_sorted_list(spark, data_dir):
+    scored = customers.score_customers(spark, data_dir).toPandas().sort_values(["margin", "cliente_id"], ascending=[False, True])
+    want, buyers = [], 0
+    for tenth, part in enumerate(np.array_split(np.arange(len(scored)), 10), 1):
+        rows = scored.iloc[part]
+        buyers += rows.label.sum()
+        if len(rows):
+            want.append((tenth, len(rows), buyers / scored.label.sum(), rows.probability.mean()))
+    got = sorted(tuple(r) for r in customers.purchase_gains_table(spark, data_dir).collect())
+    assert [r[:2] for r in got] == [r[:2] for r in want]
+    np.testing.assert_allclose([r[2:] for r in got], [r[2:] for r in want], rtol=1e-9)
+
+
+def test_inconsistent_versions_are_set_aside_whole(spark, data_dir, scratch_dir):
+    path = os.path.join(tempfile.mkdtemp(dir=scratch_dir), "rejected")
+    checked = models.saved_model_validation(spark, data_dir, path)
+    bad = {(r["model_path"], r["saved_at"]) for r in checked.where("not ok").collect()}
+    kept = spark.read.parquet(path)
+    assert kept.columns == spark.read.parquet(os.path.join(data_dir, "saved_models.parquet")).columns
+    assert {(r["model_path"], r["saved_at"]) for r in kept.collect()} == bad
