@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molino.functions.matrix import intercept_value
 from molino.operators import classifier
 from molino.operators.customers import prepared_customers
 from molino.operators.models import (
@@ -144,10 +145,9 @@ def model_report(models: DataFrame, places: int = 6) -> DataFrame:
     found = require_columns(models)
     log.info("model data columns: %s", ", ".join(found))
     versions = distinct_versions(models)
-    weights = decoded_weights(versions)
-    intercepts = decoded_intercepts(versions)
-    joined = weights.join(intercepts, ["model_path", "saved_at", "class_index"])
-    return joined.select(
+    cells = decoded_weights(versions, key=("model_path", "saved_at", "interceptVector"))
+    cells = cells.withColumn("intercept", intercept_value(F.col("interceptVector"), F.col("class_index")))
+    return cells.select(
         "model_path",
         "saved_at",
         "class_index",
