@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molino.llm.components import Forest, block_pairs, bucket_links, components
+from molino.llm.components import Forest, block_pairs, components
 from molino.llm.tables import written
 
 #: Signs kept as the code of a vector, at least.
@@ -28,6 +28,8 @@ MISSED = 1e-5
 #: Half-width of the confidence bound, in standard errors of the estimate.
 ERRORS = 5.0
 BLOCK_VECTORS = 128
+#: Codes in a block of a large bucket, and about so many in a task's group of small buckets.
+BLOCK_CODES, GROUP_CODES = 2048, 1 << 14
 
 
 def rotations(size: int, bits: int) -> np.ndarray:
@@ -83,16 +85,7 @@ def linked_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
     # equal vectors are one node; its first row stands for it
     nodes = rows.where("vector_key is not null").groupBy("vector_key").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"))
     first = rows.join(nodes.select(F.col("node").alias("row"), "copies"), "row").withColumnRenamed("row", "node")
-    near = bucket_links(first.select(F.explode("buckets").alias("bucket"), "node"))
-    code = first.select("node", "code")
-    differing = sum((F.bit_count(F.col("x.code")[i].bitwiseXOR(F.col("y.code")[i])) for i in range(CODE_BITS // 64)), F.lit(0))
-    # links by chance between unrelated vectors would chain all clusters together
-    near = (
-        near.join(code.alias("x"), F.col("a") == F.col("x.node"))
-        .join(code.alias("y"), F.col("b") == F.col("y.node"))
-        .where(differing < CODE_BITS * 2 * math.acos(limit) / math.pi)
-        .select("a", "b")
-    )
+    near = _close_codes(first.select("node", "buckets", "code"), math.acos(limit) / math.pi)
     members = components(near).select("node", F.col("component").alias("cluster"), F.lit(1).alias("weight"))
     pairs = block_pairs(members, BLOCK_VECTORS, BLOCK_VECTORS).join(first.select("node", "embedding", "copies"), "node")
 
@@ -141,3 +134,45 @@ def linked_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
     return grouped.join(smallest, "component").select(
         "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def _close_codes(coded: DataFrame, differing: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all nodes of ``coded`` which share a bucket and have close codes.
+
+    ``differing`` is the share of signs in which two vectors at the limit
+    differ on average.  All pairs of a bucket are compared, since one node of
+    it may be close to some of the others only.  Links by chance between
+    unrelated vectors would chain all clusters together, so the codes decide.
+    """
+    most = CODE_BITS * differing + ERRORS * math.sqrt(CODE_BITS * differing * (1 - differing))
+    entries = coded.select("node", F.explode("buckets").alias("cluster"))
+    shared = entries.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cluster")
+    entries = written(entries.join(shared, "cluster").withColumn("weight", F.lit(1)), "shared_buckets")
+    groups = entries.count() // GROUP_CODES + 1
+    pairs = block_pairs(entries, BLOCK_CODES, BLOCK_CODES).join(coded.select("node", "code"), "node")
+
+    def close(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.sort_by("cluster")
+        nodes, own = np.unique(group["node"].to_numpy(), return_inverse=True)
+        cluster, block = group["cluster"].to_numpy(), group["block"].to_numpy()
+        codes = group["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(own), -1)
+        within = key[1].as_py() == key[2].as_py()
+        forest, root, links = Forest(len(nodes)), np.arange(len(nodes)), []
+        # each row with the one that is ``step`` further on, as long as that is in its bucket
+        at, step = np.arange(len(own)), 1
+        while len(at := at[at < len(own) - step]) and len(at := at[cluster[at] == cluster[at + step]]):
+            i = at[root[own[at]] != root[own[at + step]]]
+            i = i if within else i[block[i] != block[i + step]]
+            i = i[np.bitwise_count(codes[i] ^ codes[i + step]).sum(axis=1) <= most]
+            joined = [(x, y) for x, y in zip(own[i].tolist(), own[i + step].tolist()) if forest.join(x, y)]
+            if joined:
+                links += joined
+                root = np.array(forest.parent)
+                while (root != root[root]).any():
+                    root = root[root]
+            step += 1
+        ends = nodes[np.array(links, np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    dealt = pairs.withColumn("group", F.pmod(F.xxhash64("cluster"), F.lit(groups)))
+    return dealt.groupBy("group", "left", "right").applyInArrow(close, "a bigint, b bigint")

@@ -27,6 +27,22 @@ def test_linked_vectors(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<double>")).count() == 0
 
 
+def test_pairs_within_a_dense_topic(spark, monkeypatch):
+    """Unrelated vectors of one topic share many groups of signs; pairs among them are still found."""
+    monkeypatch.setattr("molino.llm.similar_vectors.BLOCK_CODES", 64)
+    draw = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    topic = unit(draw.standard_normal(384))
+    base = unit(np.sqrt(0.7) * topic + np.sqrt(0.3) * unit(draw.standard_normal((3000, 384))))
+    partners = unit(base[:400] + np.sqrt(1 / 0.955**2 - 1) * unit(draw.standard_normal((400, 384))))
+    vectors = np.concatenate([base, partners])[draw.permutation(3400)]
+    wanted = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert wanted.sum() > 600
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").repartition(8)).collect()
+    assert {row.vec_id: row.n_links for row in found} == dict(enumerate(wanted.tolist()))
+
+
 def test_url_rules_and_models(spark):
     good = [(i, f"https://news{i % 9}.example.org/story/{i}") for i in range(300)]
     bad = [(1000 + i, f"https://cheap-pills{i % 9}.shop.com/de/buy/{i}") for i in range(300)]
