@@ -7,7 +7,7 @@ a stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molino.llm.exact_copies import exact_copies
@@ -18,22 +18,26 @@ from molino.llm.packing import packed_documents
 from molino.llm.tables import written
 from molino.sources.tables import read_table
 
+#: Names a row from the first stage until its text is packed; doc_ids may be missing or shared by different texts.
+KEY = "row_key"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no letters or is in none of the languages of the corpus."""
+    """Drop documents whose text has no letters or is in none of the languages of the corpus; give each row its ``KEY``."""
     others = [F.col(c) for c in docs.columns if c != "text"]
     judged = identified(docs.select("text", F.struct(*others).alias("others")), fit_languages(docs))
-    return judged.where("accepted").select("text", "others.*").select(*docs.columns)
+    return judged.where("accepted").select("text", "others.*").select(*docs.columns, F.monotonically_increasing_id().alias(KEY))
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal text, keep the one with the largest doc_id."""
-    return _without(docs, exact_copies(docs).select("doc_id", F.col("keep_id").alias("stays")))
+    return docs.join(exact_copies(docs, key=KEY).where("not kept").select(KEY), KEY, "left_anti").select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share at least 80 % of their shingles, keep the one with the smallest doc_id."""
-    return _without(docs, near_copies(docs).select("doc_id", F.col("component_id").alias("stays")))
+    copies = near_copies(docs, key=KEY).where(F.col(KEY) != F.col("keep_key"))
+    return docs.join(copies.select(KEY), KEY, "left_anti").select(*docs.columns)
 
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,19 +65,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "_"))
     return docs
-
-
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without those for which another one ``stays``.
-
-    Rows that repeat a doc_id are one document: the first text in code-point
-    order is kept.  Rows without a doc_id are kept, as no decision can name
-    them.
-    """
-    own = judged.where("doc_id is not null").groupBy("doc_id")
-    touched = own.agg(F.max(F.col("stays") == F.col("doc_id")).alias("kept"), (F.count(F.lit(1)) > 1).alias("repeated"))
-    touched = written(touched.where("not kept or repeated"), "touched_documents")
-    rest = docs.join(touched.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    again = docs.join(touched.where("kept").select("doc_id"), "doc_id", "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return rest.union(again.select(F.struct(*docs.columns).alias("row"), first.alias("place")).where("place = 1").select("row.*"))

@@ -52,7 +52,7 @@ def named(rows: DataFrame, content: list[str], bucket_bits: int = 52) -> DataFra
     return rows.alias("r").join(later, reduce(Column.__and__, same), "left").select(*[F.col(f"r.{c}") for c in others], name.alias("name"))
 
 
-def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: int = 52) -> DataFrame:
+def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: int = 52, key: str | None = None) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` for each row of ``docs``.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Texts are equal
@@ -61,11 +61,13 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: i
     largest doc_id is kept; if that row is repeated, one of the repeats is.
     Rows without a doc_id lose against all others.  ``text_sha256`` is the
     hex digest of the lower-cased text.  An empty table gives an empty result.
+    ``key`` names a stored bigint column that is different in each row; the
+    result then has it too, so that decisions name rows and not doc_ids.
     """
     text = normalised(F.col("text"))
     starts = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(block_chars))
     cut = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")
+        (F.col(key) if key else F.monotonically_increasing_id()).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")
     ).select(
         "row",
         "doc_id",
@@ -102,5 +104,5 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: i
     keepers = rows.join(groups, ["blocks", "name"]).withColumn("candidate", F.col("doc_id").eqNullSafe(F.col("keep_id")))
     first = keepers.where("candidate").groupBy("blocks", "name").agg(F.min("row").alias("keep_row"))
     return keepers.join(first, ["blocks", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256", *([F.col("row").alias(key)] if key else [])
     )

@@ -91,7 +91,7 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, key: str | None = None) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id``, ``kept`` for each row of ``docs``.
 
     Needs ``doc_id`` and ``text``; other columns are ignored.  Two documents
@@ -102,9 +102,12 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
     A text of fewer words is one shingle.  Rows without a doc_id take part; a
     component made of such rows only has a null id, and its rows are kept.
     Rows that repeat a doc_id are each returned.  An empty table gives an empty
-    result.
+    result.  ``key`` names a stored bigint column that is different in each
+    row; the result then has it too, and ``keep_key``, that of the one row to
+    keep of the component: the smallest of those with the smallest doc_id.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    row = F.col(key) if key else F.monotonically_increasing_id()
+    docs = docs.select(row.alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +122,12 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
                 bands.append(band_keys(low).view(np.int64) if len(found) else None)
                 signatures.append(packed(low).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                names=["doc_id", "row_key", "n_shingles", "set_id", "bands", "signature"],
+                [batch["row"], batch["doc_id"], batch["row_key"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                names=["row", "doc_id", "row_key", "n_shingles", "set_id", "bands", "signature"],
             )
 
-    schema = "doc_id bigint, row_key bigint, n_shingles bigint, set_id binary, bands array<bigint>, signature binary"
-    rows = written(keyed.mapInArrow(features, schema).withColumn("row", F.monotonically_increasing_id()), "shingle_sets")
+    schema = "row bigint, doc_id bigint, row_key bigint, n_shingles bigint, set_id binary, bands array<bigint>, signature binary"
+    rows = written(keyed.mapInArrow(features, schema), "shingle_sets")
 
     # one class per distinct set; its first row stands for it
     classes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("node"))
@@ -141,11 +144,12 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
         rows.select("doc_id", "n_shingles", "set_id", "row")
         .join(classes, "set_id", "left")
         .join(linked, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "node", "row").alias("component"))
+        .select("row", "doc_id", "n_shingles", F.coalesce("component", "node", "row").alias("component"))
     )
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    smallest = grouped.groupBy("component").agg(first.alias("first")).select("component", "first.doc_id", "first.row").toDF("component", "component_id", "keep_key")
     return grouped.join(smallest, "component").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), *([F.col("row").alias(key), "keep_key"] if key else [])
     )
 
 
