@@ -46,8 +46,9 @@ def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def to_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into token pieces and place them in sequences of 1,024 tokens."""
-    return packed_documents(docs)
+    """Cut the documents into token pieces and bring their ids together in sequences of 1,024 tokens."""
+    pieces = packed_documents(docs, with_ids=True)
+    return pieces.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

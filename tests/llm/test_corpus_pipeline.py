@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from molino.llm.tables import written
 
@@ -17,3 +19,12 @@ def test_copies_are_dropped_by_row(spark):
     assert kept - {3, 4} == {1, 2, 5, 6, 7, 8, 9} and len(kept & {3, 4}) == 1
     docs = corpus_pipeline.one_of_near_copies(spark, docs, "")
     assert sorted(row.text for row in docs.collect()) == sorted(["Y", "x", "same", "other", long, "seven"])
+
+
+def test_sequences_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(i, "some words " * (i * 40 + 1)) for i in range(12)], "doc_id bigint, text string")
+    rows = corpus_pipeline.to_sequences(spark, docs, "").select("*", F.spark_partition_id().alias("part")).collect()
+    assert all(len(row.ids) == row.length for row in rows)
+    places = [(row.part, row.sequence_id, row.offset) for row in rows]
+    assert places == sorted(places)
+    assert len({place[:2] for place in places}) == len({row.sequence_id for row in rows})
