@@ -1,7 +1,7 @@
 """Smoothed character n-gram models, one per label, stored in sorted hash arrays.
 
-Models are fitted from counts that Spark has added up and are small: at most
-``max_grams`` n-grams per label.  Scoring looks up all characters of many
+Models are fitted from counts that Spark has added up, of a sample of strings
+that bounds their size.  Scoring looks up all characters of many
 strings at once.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from molino.llm.words import mix
@@ -19,12 +19,12 @@ BEGIN, END = "\x02", "\x03"
 ALPHABET = 1000
 
 
-def gram_counts(strings: DataFrame, order: int, max_grams: int) -> DataFrame:
+def gram_counts(strings: DataFrame, order: int) -> DataFrame:
     """``label``, ``gram``, ``n``: each character with up to ``order - 1`` characters before it.
 
     ``strings`` has ``label``, ``string`` and ``times``.  Strings get a begin
     and an end mark; n-grams shorter than ``order`` start with the former.
-    Only the ``max_grams`` most frequent n-grams of each label are returned.
+    Rare n-grams are returned too, as the discounts depend on how many there are.
     """
     marked = F.concat(F.lit(BEGIN), "string", F.lit(END))
 
@@ -33,9 +33,7 @@ def gram_counts(strings: DataFrame, order: int, max_grams: int) -> DataFrame:
         return F.substring(marked, begin, end - begin + 1)
 
     grams = strings.select("label", "times", F.explode(F.transform(F.sequence(F.lit(2), F.length(marked)), gram)).alias("gram"))
-    counts = grams.groupBy("label", "gram").agg(F.sum("times").alias("n"))
-    frequent = Window.partitionBy("label").orderBy(F.desc("n"), "gram")
-    return counts.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= max_grams).drop("place")
+    return grams.groupBy("label", "gram").agg(F.sum("times").alias("n"))
 
 
 def _codes(strings: list[str]) -> np.ndarray:

@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 ORDER = 5
 #: About so many labelled texts of each language are used to fit its model.
 TEXTS_PER_LANGUAGE = 1500
-MAX_GRAMS = 100_000
 #: A text is rejected if its cross-entropy is over the highest of the known texts by this much (nats),
 #: and by ten times as much divided by the root of its letters, since short texts vary more.
 MARGIN = 1.0
@@ -72,7 +71,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     sample = labelled.withColumn("draw", F.rand(17)).join(F.broadcast(share), "lang").where("draw < share")
     words = F.filter(F.split(F.lower("text"), r"\P{L}+"), lambda w: w != "")
     counted = sample.select(F.col("lang").alias("label"), F.explode(words).alias("string")).groupBy("label", "string")
-    counts = gram_counts(counted.agg(F.count(F.lit(1)).alias("times")), ORDER, MAX_GRAMS).toArrow().to_pandas()
+    counts = gram_counts(counted.agg(F.count(F.lit(1)).alias("times")), ORDER).toArrow().to_pandas()
     if counts.empty:
         return None
     fitted = LanguageModels(CharacterModels(counts, ORDER))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from molino.llm.character_models import gram_counts
 from molino.llm.chat import canonical_turns, formatted, read_back
 from molino.llm.languages import fit_languages, identified
 from molino.llm.licenses import license_scan
@@ -25,6 +26,13 @@ def documents(spark):
     return spark.read.parquet(os.path.join(data_root(), "sf0.01", "documents.parquet"))
 
 
+def test_rare_grams_are_counted(spark):
+    strings = spark.range(30_000).selectExpr("'x' label", "lpad(id, 5, '0') || 'abcd' string", "1L times")
+    whole = gram_counts(strings, 5).where("length(gram) = 5 and gram rlike '^[0-9]{5}$'")
+    assert whole.count() == 30_000
+    assert gram_counts(strings.selectExpr("label", "md5(string) string", "times"), 5).count() > 100_000
+
+
 def test_languages_of_held_out_documents(spark, documents):
     fitted = fit_languages(documents.where("doc_id % 4 > 0"))
     found = identified(documents.where("doc_id % 4 = 0"), fitted).collect()
