@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from molino.llm.exact_copies import exact_copies
+from molino.llm.fill_in_middle import fill_in_middle, restored
 from molino.llm.languages import fit_languages, identified
 from molino.llm.licenses import license_scan
 from molino.llm.mixing import repetitions
 from molino.llm.near_copies import near_copies
 from molino.llm.packing import packed_documents
+from molino.llm.repeated_passages import without_repeats
 from molino.llm.similar_vectors import linked_vectors
+from molino.llm.target_resampling import resampled
 from molino.llm.url_filter import judged_urls
 from molino.sources.tables import read_table
 
@@ -70,3 +73,34 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draw of 5 % of the documents that favours those whose words are like the benchmark's."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return resampled(docs, read_table(spark, data_dir, "benchmark", ["text"]))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle form and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return made.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is passages of 400 bytes or more that occur elsewhere, and a digest of the rest."""
+    return without_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"])).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
