@@ -14,20 +14,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from molino.llm.character_models import CharacterModels, gram_counts
+from molino.llm.tables import written
 from molino.llm.words import by_size
 
 UNDETERMINED = "und"
 ORDER = 5
 #: About so many labelled texts of each language are used to fit its model.
-TEXTS_PER_LANGUAGE = 1500
+TEXTS_PER_LANGUAGE = 1800
+#: This share of them is not learnt from but shows how well the model fits.
+HELD_BACK = 1 / 6
 #: A text is rejected if its cross-entropy is over the highest of the known texts by this much (nats),
 #: and by ten times as much divided by the root of its letters, since short texts vary more.
 MARGIN = 1.0
-#: Known texts with fewer letters say nothing about the highest cross-entropy.
+#: Known texts with fewer letters say little about the highest cross-entropy.
 LEAST_LETTERS = 40
 
 _LETTERS = regex.compile(r"\p{L}+")
@@ -63,32 +66,42 @@ class LanguageModels:
 def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels | None:
     """Fit models on about ``texts_per_language`` rows of each language of ``labelled`` (``text``, ``lang``).
 
-    Rows without text or language are left out.  None if no row is left.
+    ``HELD_BACK`` of these rows, one at least, are not learnt from: they give
+    the highest cross-entropy that texts known to be in the language have.  Of
+    a language with a single text, that text serves both ends.  Rows without
+    text or language are left out.  None if no row is left.
     """
     labelled = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where("text is not null and lang is not null")
     share = labelled.groupBy("lang").agg((F.lit(float(texts_per_language)) / F.count(F.lit(1))).alias("share"))
     sample = labelled.withColumn("draw", F.rand(17)).join(F.broadcast(share), "lang").where("draw < share")
+    # the sample bounds these windows
+    own = Window.partitionBy("lang")
+    sample = sample.withColumns({"place": F.row_number().over(own.orderBy("draw")), "texts": F.count(F.lit(1)).over(own)})
+    held = F.col("place") <= F.greatest(F.lit(1), F.floor(F.col("texts") * HELD_BACK))
+    sample = written(sample.select("text", "lang", held.alias("known"), (~held | (F.col("texts") == 1)).alias("learnt")), "language_sample")
     words = F.filter(F.split(F.lower("text"), r"\P{L}+"), lambda w: w != "")
-    counted = sample.select(F.col("lang").alias("label"), F.explode(words).alias("string")).groupBy("label", "string")
+    counted = sample.where("learnt").select(F.col("lang").alias("label"), F.explode(words).alias("string")).groupBy("label", "string")
     counts = gram_counts(counted.agg(F.count(F.lit(1)).alias("times")), ORDER).toArrow().to_pandas()
     if counts.empty:
         return None
     fitted = LanguageModels(CharacterModels(counts, ORDER))
 
-    # the highest cross-entropy of other known texts, by language
-    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, size=1 << 22):
             entropy, letters = fitted.entropies(batch["text"])
             column = {label: i for i, label in enumerate(fitted.models.labels)}
             own = np.array([column.get(x, -1) for x in batch["lang"].to_pylist()])
-            used = (letters >= LEAST_LETTERS) & (own >= 0)
-            yield pa.RecordBatch.from_pydict(
-                {"label": pa.array(own[used], pa.int32()), "entropy": pa.array(entropy[used, own[used]], pa.float64())}
+            used = (letters > 0) & (own >= 0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own[used], pa.int32()), pa.array(letters[used] >= LEAST_LETTERS), pa.array(entropy[used, own[used]], pa.float64())],
+                names=["label", "long", "entropy"],
             )
 
-    others = labelled.withColumn("draw", F.rand(17)).join(F.broadcast(share), "lang").where("draw >= share and draw < 1.2 * share or share >= 1")
-    for label, entropy in others.select("text", "lang").mapInArrow(highest, "label int, entropy double").groupBy("label").agg(F.max("entropy")).collect():
+    # short texts count only where there are no others
+    highest = F.max(F.struct("long", "entropy"))["entropy"]
+    known = sample.where("known").select("text", "lang").mapInArrow(entropies, "label int, long boolean, entropy double")
+    for label, entropy in known.groupBy("label").agg(highest).collect():
         fitted.limits[label] = entropy
     return fitted
 
