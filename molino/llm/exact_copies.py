@@ -62,19 +62,16 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: i
     Rows without a doc_id lose against all others.  ``text_sha256`` is the
     hex digest of the lower-cased text.  An empty table gives an empty result.
     ``key`` names a stored bigint column that is different in each row; the
-    result then has it too, so that decisions name rows and not doc_ids.
+    result then has it too, so that decisions name rows and not doc_ids.  The
+    time for a very long text grows in proportion to its length.
     """
-    text = normalised(F.col("text"))
-    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - 1, F.lit(0)), F.lit(block_chars))
-    cut = docs.select(
-        (F.col(key) if key else F.monotonically_increasing_id()).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text")
-    ).select(
-        "row",
-        "doc_id",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.ceil(F.length("text") / block_chars).alias("blocks"),
-        F.posexplode(F.transform(starts, lambda at: F.substring("text", at + 1, F.lit(block_chars)))).alias("place", "block"),
-    )
+    row = F.col(key) if key else F.monotonically_increasing_id()
+    texts = docs.select(row.alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), normalised(F.col("text")).alias("text"))
+    # one pass over the text; substrings would each be looked for from its beginning
+    pieces = F.when(F.length("text") <= block_chars, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
+    cut = texts.select(
+        "row", "doc_id", F.sha2("text", 256).alias("text_sha256"), F.ceil(F.length("text") / block_chars).alias("blocks"), pieces.alias("pieces")
+    ).select("row", "doc_id", "text_sha256", "blocks", F.posexplode("pieces").alias("place", "block"))
     names = reliable_checkpoint(named(cut, ["block"], bucket_bits))
     rows = names.where("place = 0").select("row", "doc_id", "text_sha256", "blocks")
     longest = names.agg(F.max("blocks")).first()[0] or 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -99,3 +100,11 @@ def test_components_of_random_links(spark):
     found = components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     assert sorted(map(tuple, found)) == sorted(smallest.items())
     assert components(spark.createDataFrame([], "a bigint, b bigint")).collect() == []
+
+
+def test_a_very_long_text_takes_seconds(spark):
+    """Texts made up for the test: 6 million characters, in two copies and one that differs at the end."""
+    docs = spark.range(3).selectExpr("id doc_id", "repeat('Una línea.\\n', 545455 + int(id * 0)) || case id when 2 then '!' else '' end text")
+    started = time.monotonic()
+    assert {r.doc_id: r.keep_id for r in exact_copies(docs).collect()} == {0: 1, 1: 1, 2: 2}
+    assert time.monotonic() - started < 120
