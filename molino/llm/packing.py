@@ -10,8 +10,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from molino.llm.patterns import fill
 from molino.llm.tables import written
@@ -19,6 +21,8 @@ from molino.llm.words import by_size
 
 CAPACITY = 1024
 END_OF_TEXT = 2
+#: A table of at most so many rows is broadcast (some 60 MB).
+BROADCAST_ROWS = 1_000_000
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -31,7 +35,8 @@ class ByteLevelTokenizer:
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
-            content = json.load(file)
+            self.definition = file.read()
+        content = json.loads(self.definition)
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in printable]
@@ -51,21 +56,30 @@ class ByteLevelTokenizer:
             known[self.name] = tiktoken.Encoding(self.name, pat_str=WORDS, mergeable_ranks=self.ranks, special_tokens=self.special)
         return known[self.name]
 
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of ``text``."""
+        try:
+            return self.encoding().encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # over about a million blanks in a row; the slower library has no such limit
+            return np.array(Tokenizer.from_str(self.definition).encode(text, add_special_tokens=False).ids, np.uint32)
+
 
 def token_pieces(docs: DataFrame, tokenizer: ByteLevelTokenizer, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (and ``ids``) of each document's token ids.
+    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (and ``ids``) of each document's token ids, ``part``, ``number``.
 
     An end-of-text id follows each text; a null text counts as empty.  Only
     documents of more than ``capacity`` ids are cut: into pieces of
-    ``capacity`` ids, of which the first may be shorter.
+    ``capacity`` ids, of which the first may be shorter.  ``number`` counts
+    the pieces of equal length that one task cuts, and ``part`` names the task.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoding().encode_to_numpy
+        part = TaskContext.get().partitionId()
+        cut = [0] * (capacity + 1)  # so far, by length
         for batch in by_size(batches):
-            owner, number, starts, lengths, sums, texts = [], [], [], [], [], []
+            owner, number, starts, lengths, sums, texts, places = [], [], [], [], [], [], []
             for i, text in enumerate(batch["text"]):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+                ids = np.append(tokenizer.encode(text.as_py() or ""), END_OF_TEXT).astype("<u4")
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] if len(ids) > capacity else [0, len(ids)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     owner.append(i)
@@ -73,6 +87,8 @@ def token_pieces(docs: DataFrame, tokenizer: ByteLevelTokenizer, capacity: int =
                     starts.append(a)
                     lengths.append(b - a)
                     sums.append(zlib.crc32(ids[a:b].tobytes()))
+                    places.append(cut[b - a])
+                    cut[b - a] += 1
                     if with_ids:
                         texts.append(ids[a:b].astype(np.int32))
             columns = {
@@ -84,23 +100,24 @@ def token_pieces(docs: DataFrame, tokenizer: ByteLevelTokenizer, capacity: int =
             }
             if with_ids:
                 columns["ids"] = pa.array(texts, pa.list_(pa.int32()))
+            columns |= {"part": pa.array([part] * len(owner), pa.int32()), "number": pa.array(places, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids + ", part int, number bigint"
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(pieces, schema)
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces``: their places in as few sequences as possible.
+    """``pieces`` with ``sequence_id`` and ``offset``: their places in as few sequences as possible.
 
     The driver sees how many pieces there are of each length (``capacity``
-    numbers at most) and plans the sequences from that.  Pieces of a length are
-    numbered in parallel, in parts by hash, and each takes the place that the
-    plan has for its number; a length that very many pieces share is no single
-    group.  ``pieces`` should be a stored table.
+    numbers at most) and plans the sequences from that.  Pieces of a length were
+    numbered where they were cut; with the number of those in earlier parts
+    added, each takes the place that the plan has for its number.  The pieces
+    themselves stay where they are, unless parts and lengths are so many that
+    those numbers can't be broadcast.  ``pieces`` is a stored ``token_pieces``.
     """
-    spark = pieces.sparkSession
     counts = np.zeros(capacity + 1, np.int64)
     for length, n in pieces.groupBy("length").count().collect():
         counts[length] = n
@@ -118,14 +135,12 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     begins = np.concatenate([[0], np.cumsum(runs[:, 1])])[:-1] if len(runs) else runs[:, 1]
     before = np.concatenate([[0], np.cumsum(counts)[:-1]])
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(parts)))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = dealt.groupBy("part", "length").count().select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("ahead"))
-    number = F.row_number().over(Window.partitionBy("part", "length").orderBy("doc_id", "piece", "ids_crc32")) - 1
-    numbered = dealt.withColumn("number", number).join(ahead, ["part", "length"]).withColumn("number", F.col("number") + F.col("ahead"))
-
-    kept = pieces.columns
+    ahead = pieces.groupBy("part", "length").count().select("part", "length", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("ahead"))
+    ahead = written(ahead, "pieces_ahead")
+    few = ahead.count() <= BROADCAST_ROWS
+    numbered = pieces.join(F.broadcast(ahead) if few else ahead, ["part", "length"]).withColumn("number", F.col("number") + F.col("ahead"))
+    kept = [c for c in pieces.columns if c not in ("part", "number")]
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +151,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             columns["offset"] = pa.array(runs[run, 3])
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(*kept).schema)
     return numbered.select(*kept, "number").mapInArrow(places, schema + ", sequence_id bigint, offset bigint")
 
 
@@ -145,7 +160,8 @@ def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, capacit
 
     ``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in the folder that
     TOKENIZER_DIR names.  Each row of ``docs`` is packed, repeated ones and
-    ones without a doc_id too.  An empty table gives an empty result.
+    ones without a doc_id too.  Very long texts, and very long runs of blanks
+    in them, are encoded whole.  An empty table gives an empty result.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packed(written(token_pieces(docs, ByteLevelTokenizer(path), capacity, with_ids), "token_pieces"), capacity)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from molino.llm import packing
 from molino.llm.character_models import gram_counts
 from molino.llm.chat import canonical_turns, formatted, read_back
 from molino.llm.languages import fit_languages, identified
@@ -75,6 +76,14 @@ def test_chat_round_trip(spark):
     assert [found[i].loss_text for i in range(8)] == [said, said, "", said, said, "", "", ""]
 
 
+@pytest.mark.parametrize("texts", [1, 2, 59, 60, 61])
+def test_every_language_gets_a_limit(spark, texts):
+    """Texts made up for the test, as many as the sample holds and one more or less."""
+    rows = [(f"palabra número {i % 7} de esta lengua con bastantes letras", "a") for i in range(texts)] + [("kurz", "b"), ("wenig", "b")]
+    fitted = fit_languages(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=60)
+    assert fitted.models.labels == ["a", "b"] and np.isfinite(fitted.limits).all()
+
+
 def arc(version: int, pages: list[tuple[str, bytes]]) -> bytes:
     names = {1: b"URL IP-address Archive-date Content-type Archive-length", 2: b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
     more = b"200 - - 0 a.arc " if version == 2 else b""
@@ -133,6 +142,19 @@ def test_packing_holds_every_token(spark, documents):
         assert np.concatenate(own["ids"].to_list()).tolist() == [*plain.encode(row.text or "", add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_packing_of_very_long_blanks(spark, monkeypatch, blank, broadcast_rows):
+    """Texts made up for the test; with no row broadcast, pieces are joined with their numbers by a shuffle."""
+    monkeypatch.setattr(packing, "BROADCAST_ROWS", broadcast_rows)
+    texts = ["a" + blank * 2_000_000 + "b", "c"]
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), with_ids=True).orderBy("doc_id", "piece").toPandas()
+    for i, text in enumerate(texts):
+        assert np.concatenate(rows[rows["doc_id"] == i]["ids"].to_list()).tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    assert not rows.duplicated(["sequence_id", "offset"]).any()
+
+
 def fewest_sequences(counts, capacity):
     """A number of sequences that no packing can go below.
 
