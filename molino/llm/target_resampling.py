@@ -27,11 +27,12 @@ from molino.llm.words import NOT_ALPHANUMERIC, by_size
 
 BUCKETS = 10_000
 LONGEST_RUN = 3
-#: Words that are looked at together, and bytes up to which features go into a matrix.
-SLICE_WORDS, MATRIX_BYTES = 1 << 17, 1 << 12
+#: Words that are looked at together, few enough for the processor's cache; and bytes up to which features go into a matrix.
+SLICE_WORDS, MATRIX_BYTES = 1 << 16, 1 << 12
 
-_TABLE = np.arange(256, dtype=np.uint32)
-for _ in range(8):
+#: What 16 steps of the checksum's shift register make of each two bytes.
+_TABLE = np.arange(1 << 16, dtype=np.uint32)
+for _ in range(16):
     _TABLE = np.where(_TABLE & 1, (_TABLE >> 1) ^ np.uint32(0xEDB88320), _TABLE >> 1)
 _BLANK = ord(" ")
 _NORMAL = np.arange(256, dtype=np.uint8)
@@ -48,10 +49,13 @@ def crc32_of_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
         if size > MATRIX_BYTES:  # words of thousands of bytes are few
             sums[rows] = [zlib.crc32(data[at : at + size]) for at in starts[rows].tolist()]
             continue
-        matrix = data[starts[rows] + np.arange(size)[:, None]]
+        matrix = np.lib.stride_tricks.sliding_window_view(data, size)[starts[rows]]
         crc = np.full(len(rows), 0xFFFFFFFF, np.uint32)
-        for column in matrix:
-            crc = _TABLE[(crc ^ column) & 0xFF] ^ (crc >> 8)
+        if size % 2:
+            # one byte is the upper half of two
+            crc = _TABLE[((crc ^ matrix[:, 0]) & 0xFF) << 8] ^ (crc >> 8)
+        for column in np.ascontiguousarray(matrix[:, size % 2 :]).view("<u2").T:
+            crc = _TABLE[(crc ^ column) & 0xFFFF] ^ (crc >> 16)
         sums[rows] = crc ^ 0xFFFFFFFF
     return sums
 
@@ -85,18 +89,32 @@ def hashed_features(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray
         reach = min(to + LONGEST_RUN - 1, len(stops))
         name = _names(data, starts[at:reach], stops[at:reach])
         ids = np.zeros(to - at, np.int64)
+        places, firsts, ends = [], [], []
         for run in range(LONGEST_RUN):
             whole = np.flatnonzero(last[at:to] >= np.arange(at + run, to + run))
             ids[whole] = ids[whole] * (name.max() + 1) + name[whole + run]
-            _, first, same = np.unique(ids[whole], return_index=True, return_inverse=True)
-            begin = starts[at + whole[first]]
-            sums = crc32_of_slices(data, begin, stops[at + whole[first] + run] - begin)
-            found[at + whole, run] = (sums % buckets).astype(np.int32)[same]
+            first, same = _distinct(ids[whole])
+            places.append((at + whole, run, same + sum(map(len, firsts))))
+            firsts.append(starts[at + whole[first]])
+            ends.append(stops[at + whole[first] + run])
+        begin = np.concatenate(firsts)
+        buckets_of = (crc32_of_slices(data, begin, np.concatenate(ends) - begin) % buckets).astype(np.int32)
+        for words, run, feature in places:
+            found[words, run] = buckets_of[feature]
     known = found >= 0
     per_word = np.append(0, np.cumsum(known.sum(axis=1)))
     return found[known], n_words, per_word[until] - per_word[until - n_words]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value is found, and for each value the number of the distinct one."""
+    order = np.argsort(values)
+    new = np.diff(values[order], prepend=-1) != 0
+    same = np.empty(len(values), np.int64)
+    same[order] = np.cumsum(new) - 1
+    return order[new], same
+
+
 def _names(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A number for each word, equal for equal words only."""
     part = data[starts[0] : stops[-1] + 1]
@@ -187,9 +205,11 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 5, seed: int =
     scored = features.mapInArrow(weighed, "doc_id bigint, n_words bigint, n_features bigint, weight bigint")
     scored = scored.withColumn("score", F.col("weight") + gumbel_noise(seed, F.col("doc_id"))).withColumn("short", F.col("n_words") < least_words)
 
+    scored = written(scored, "scores")  # sorting looks at its input twice
+
     # numbered in order: place within the sorted partition, plus the rows of the partitions before it
     in_order = scored.orderBy("short", F.desc("score"), F.asc_nulls_last("doc_id")).withColumn("place", F.monotonically_increasing_id())
-    in_order = written(in_order, "scores").withColumn("part", F.shiftright("place", 33))
+    in_order = written(in_order, "ordered_scores").withColumn("part", F.shiftright("place", 33))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = in_order.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     drawn = in_order.where("not short").count() * percent // 100
