@@ -67,11 +67,12 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: i
     """
     row = F.col(key) if key else F.monotonically_increasing_id()
     texts = docs.select(row.alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), normalised(F.col("text")).alias("text"))
-    # one pass over the text; substrings would each be looked for from its beginning
+    # The outer explode adds no filter on the pieces, which would cut each text twice.
+    # Cutting takes one pass over the text; substrings would each be looked for from its beginning
     pieces = F.when(F.length("text") <= block_chars, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
     cut = texts.select(
         "row", "doc_id", F.sha2("text", 256).alias("text_sha256"), F.ceil(F.length("text") / block_chars).alias("blocks"), pieces.alias("pieces")
-    ).select("row", "doc_id", "text_sha256", "blocks", F.posexplode("pieces").alias("place", "block"))
+    ).select("row", "doc_id", "text_sha256", "blocks", F.posexplode_outer("pieces").alias("place", "block"))
     names = reliable_checkpoint(named(cut, ["block"], bucket_bits))
     rows = names.where("place = 0").select("row", "doc_id", "text_sha256", "blocks")
     longest = names.agg(F.max("blocks")).first()[0] or 0
