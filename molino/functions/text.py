@@ -44,6 +44,11 @@ def normalize(value: Column, charset: str = "ascii") -> Column:
     return F.regexp_replace(F.lower(value), _DELETE_PATTERN[_check_mode(charset)], "")
 
 
+def letters_only(value: Column) -> Column:
+    """Lower-case ``value`` and delete everything but letters and marks of every script and whitespace."""
+    return F.regexp_replace(F.lower(value), f"[^\\p{{L}}\\p{{M}}{WHITESPACE_CLASS}]", "")
+
+
 def split_words(cleaned: Column) -> Column:
     """The words of an already cleaned line: its maximal runs of non-whitespace.
 

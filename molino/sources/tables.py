@@ -91,8 +91,9 @@ def stored_batches(lines: DataFrame, n_batches: int) -> DataFrame:
     """``lines`` with their ``batch`` of :func:`arrival_batches`, stored by batch in the shared folder.
 
     A filter on ``batch`` then reads that batch alone, so working through all
-    batches reads the table once.
+    batches reads the table once.  An empty table gives no rows.
     """
     path = new_work_dir(lines.sparkSession, "arrivals")
     arrival_batches(lines, n_batches).drop("arrival").write.partitionBy("batch").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    # an empty table leaves no file to read the columns from
+    return lines.sparkSession.read.schema(f"{lines.schema.toDDL()}, batch int").parquet(path)
