@@ -1,4 +1,4 @@
-"""Replacing the live purchase model, comparing features, and batch-wise jobs over empty tables."""
+"""Purchase models judged against plain versions, and batch-wise jobs over empty tables."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ import uuid
 import numpy as np
 import pytest
 
+from molino.operators.ranking_quality import auc_by_group, resampled_aucs
 from molino.plans.customers import evaluation
-from molino.plans.customers.queries import customer_upsert
+from molino.plans.customers.queries import customer_upsert, prepared
+from molino.plans.models.queries import PURCHASE_MODEL, saved_model_intercepts, saved_model_weights
 from molino.plans.text.jobs import incremental_word_counts
 from molino.sources import live_model
 from molino.sources.live_model import LiveModel
@@ -95,3 +97,78 @@ def test_batch_wise_jobs_over_empty_tables(spark, scratch_dir):
     spark.createDataFrame([], "file_path string, line_no bigint, value string, modified_at timestamp").write.parquet(f"{folder}/corpus_lines.parquet")
     assert customer_upsert(spark, folder).collect() == []
     assert incremental_word_counts(spark, folder).collect() == []
+
+
+def test_auc_by_group(spark):
+    draw = np.random.default_rng(5)
+    group, score, label = draw.choice([1, 1, 1, 1, 2, 3], 3000), draw.integers(-3, 40, 3000) / 2, draw.integers(0, 2, 3000)
+    label[group == 3] = 1
+    rows = list(zip(group.tolist(), score.tolist(), label.tolist())) + [(4, -0.0, 1), (4, 0.0, 0)]
+    found = {r.g: r for r in auc_by_group(spark.createDataFrame(rows, "g int, margin double, label int"), "g").collect()}
+    for g in (1, 2):
+        own = group == g
+        assert found[g].auc == pytest.approx(ranked_auc(score[own], label[own]), abs=1e-12)
+        assert (found[g].n_records, found[g].n_positive) == (own.sum(), label[own].sum())
+    assert found[3].auc is None and found[4].auc == 0.5
+
+
+def test_resampled_aucs_spread_like_plain_resamples(spark):
+    draw = np.random.default_rng(7)
+    label = draw.integers(0, 2, 300)
+    score = (draw.normal(label, 1.2) * 4).round()  # many ties
+    found = resampled_aucs(spark.createDataFrame(list(zip(score.tolist(), label.tolist())), "margin double, label int"), 2000)
+    plain = []
+    for _ in range(2000):
+        rows = draw.integers(0, 300, 300)
+        plain.append(ranked_auc(score[rows], label[rows]))
+    ends, expected = np.quantile(found, [0.025, 0.975]), np.quantile(plain, [0.025, 0.975])
+    assert abs(ends - expected).max() < 0.1 * np.ptp(expected)
+    assert found.mean() == pytest.approx(ranked_auc(score, label), abs=0.005)
+
+
+def test_confidence_interval_holds_the_auc(spark, data_dir):
+    (row,) = evaluation.auc_confidence_interval(spark, data_dir).collect()
+    assert row.auc_low < row.auc < row.auc_high
+
+
+def pooled(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Least-squares non-decreasing fit, by merging neighbours that fall."""
+    blocks = []
+    for value, weight in zip(values, weights):
+        blocks.append([value, weight, 1])
+        while len(blocks) > 1 and blocks[-2][0] >= blocks[-1][0]:
+            (a, m, i), (b, n, j) = blocks[-2:]
+            blocks[-2:] = [[(a * m + b * n) / (m + n), m + n, i + j]]
+    return np.repeat([b[0] for b in blocks], [b[2] for b in blocks])
+
+
+def test_calibrated_probability(spark, data_dir):
+    found = evaluation.calibrated_purchase_probability(spark, data_dir).toPandas().set_index("cliente_id")
+    labels = prepared(spark, data_dir).select("cliente_id", "label").toPandas().set_index("cliente_id")["label"]
+    assert len(found) == len(labels)
+    found["label"] = labels
+    assert found["calibrated_probability"].mean() == pytest.approx(labels.mean(), abs=1e-9)
+    by_score = found.groupby("probability")  # no two margins of these customers share a probability
+    mean, size = by_score["label"].mean(), by_score.size()
+    assert by_score["calibrated_probability"].first().to_numpy() == pytest.approx(pooled(mean.to_numpy(), size.to_numpy()), abs=1e-9)
+
+
+def test_monitoring_equals_a_sorted_scan(spark, data_dir):
+    found = {r.saved_at: r for r in evaluation.purchase_model_monitoring_job(spark, data_dir).collect()}
+    live = lambda df: df.where(f"model_path = '{PURCHASE_MODEL}' and class_index = 0").toPandas()
+    intercepts = live(saved_model_intercepts(spark, data_dir)).sort_values("saved_at")
+    weights = live(saved_model_weights(spark, data_dir)).pivot(index="saved_at", columns="position", values="weight").fillna(0)
+    records = spark.read.parquet(f"{data_dir}/bank_customers.parquet").distinct().where("edad is not null and saldo is not null and not isnan(saldo) and comprara_producto in (0, 1)").toPandas()
+    times = intercepts["saved_at"].to_numpy()
+    version = np.searchsorted(times, records["recorded_at"].to_numpy(), "right") - 1
+    assert len(found) == len(times)
+    for i, (saved_at, intercept) in enumerate(zip(intercepts["saved_at"], intercepts["intercept"])):
+        own, row = records[version == i], found[saved_at.to_pydatetime()]
+        assert row.live_until == (intercepts["saved_at"].iloc[i + 1].to_pydatetime() if i + 1 < len(times) else None)
+        label = own["comprara_producto"].to_numpy()
+        assert (row.n_records, row.n_positive) == (len(own), label.sum())
+        if 0 < label.sum() < len(own):
+            margin = intercept + weights.loc[saved_at, 1] * own["edad"] + weights.loc[saved_at, 2] * own["saldo"]
+            assert row.auc == pytest.approx(ranked_auc(margin.to_numpy(), label), abs=1e-9)
+        else:
+            assert row.auc is None
