@@ -39,14 +39,21 @@ LAYOUTS = {
 }
 
 
+#: Objects and lists that are no list of objects; three levels of them are looked through.
+_INNER = r": (OBJECT|ARRAY)<(?!OBJECT<)[^<>]*>"
+
+
 def fingerprint(record: Column) -> Column:
-    """Hash of the sorted nested field paths of a variant, whatever its values and their types."""
-    return F.xxhash64(field_paths(record))
+    """Hash of the sorted nested field paths of a variant that any layout uses, whatever its values and their types."""
+    used = F.array(*[F.lit(path) for path in sorted({path for paths in LAYOUTS for path in paths.split(",")})])
+    return F.xxhash64(F.array_join(F.array_intersect(field_paths(record), used), ","))
 
 
 def field_paths(record: Column) -> Column:
-    """The field paths of a variant of up to two levels, sorted and joined by commas; ``[]`` marks array items."""
+    """The sorted field paths of a variant: its fields, and those of objects in lists, marked by ``[]``."""
     schema = F.schema_of_variant(record)
+    for _ in range(3):
+        schema = F.regexp_replace(schema, _INNER, ": $1")
     nested = F.regexp_extract_all(schema, F.lit(r"([^\s<>:,]+): ARRAY<OBJECT<([^<>]*)>>"), F.lit(0))
     flat = F.regexp_replace(schema, r"ARRAY<OBJECT<[^<>]*>>", "ARRAY")
     names = F.regexp_extract_all(flat, F.lit(r"([^\s<>:,]+): "), F.lit(1))
@@ -59,21 +66,24 @@ def field_paths(record: Column) -> Column:
             ),
         )
     )
-    return F.array_join(F.array_sort(F.concat(names, below)), ",")
+    return F.array_sort(F.concat(names, below))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """``conv_id``, ``turns`` from ``conv_id`` and ``record``, a JSON text of any layout in ``LAYOUTS``.
+    """``conv_id``, ``turns``, ``status`` from ``conv_id`` and ``record``, a JSON text of any layout in ``LAYOUTS``.
 
-    Missing or null roles and texts count as empty.  A record that is null, no
-    JSON or of an unknown layout has null turns.
+    Missing or null roles and texts count as empty, and fields that no layout
+    uses are ignored.  ``status`` is ``ok``, or else turns are null:
+    ``unreadable`` for a record that is null, no JSON or over Spark's limit of
+    128 MiB, ``unknown layout`` for others.
     """
     parsed = records.select(F.col("conv_id").cast("bigint").alias("conv_id"), F.try_parse_json(F.col("record").cast("string")).alias("record"))
     parsed = parsed.withColumn("layout", fingerprint(F.col("record")))
     turns = F.lit(None).cast(TURNS)
     for paths, mapping in LAYOUTS.items():
         turns = F.when(F.col("layout") == F.xxhash64(F.lit(paths)), F.expr(mapping)).otherwise(turns)
-    return parsed.select("conv_id", turns.alias("turns"))
+    status = F.when(F.col("record").isNull(), "unreadable").when(F.col("turns").isNull(), "unknown layout").otherwise("ok")
+    return parsed.select("conv_id", "record", turns.alias("turns")).select("conv_id", "turns", status.alias("status"))
 
 
 def escaped(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from molino.llm.chat import canonical_turns, formatted, read_back
 from molino.llm.exact_copies import exact_copies
 from molino.llm.fill_in_middle import fill_in_middle, restored
 from molino.llm.languages import fit_languages, identified
@@ -16,6 +17,8 @@ from molino.llm.repeated_passages import without_repeats
 from molino.llm.similar_vectors import linked_vectors
 from molino.llm.target_resampling import resampled
 from molino.llm.url_filter import judged_urls
+from molino.llm.web_archives import arc_records, read_warc, warc_records, write_warc
+from molino.sources.storage import new_work_dir
 from molino.sources.tables import read_table
 
 
@@ -104,3 +107,38 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Digests of what chat ``records`` (``conv_id``, ``record``) say when they are read back from their training format."""
+    back = read_back(formatted(canonical_turns(records)))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.col("formatted_chars").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def archived_pages(archives: DataFrame) -> DataFrame:
+    """What is stored of each page after ARC ``archives`` (``path``, ``content``) became WARC files and were read again.
+
+    An ``X-Page-Id`` header names the page.  Size and digest are those of the
+    payload as read; a page that revisits another has those of the other.
+    """
+    page_id = F.regexp_extract("http", r"X-Page-Id: (-?\w+)", 1).try_cast("bigint")
+    path = new_work_dir(archives.sparkSession, "warc")
+    write_warc(warc_records(arc_records(archives), page_id), path)
+    read = read_warc(archives.sparkSession, path)
+    records = read.select("record_id", page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to_id")
+    # rows that repeat a page are equal archives, so their records share an id
+    stored = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_id")).agg(
+        F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("stored_bytes"), F.max("payload_digest").alias("stored_digest")
+    )
+    own = lambda column, other: F.when(F.col("record_type") == "revisit", F.col(other)).otherwise(F.col(column)).alias(column)
+    return records.join(stored, "refers_to_id", "left").select(
+        "page_id", own("payload_bytes", "stored_bytes"), own("payload_digest", "stored_digest"), "record_type", "refers_to"
+    )

@@ -24,7 +24,8 @@ RECORD_END = "\r\n\r\n"
 ARCHIVE_BYTES = 1 << 24
 
 _ARC = "url string, ip string, date string, type string, http string, payload binary, payload_digest string, record_id string"
-_WARC = "record_id string, record_type string, url string, date string, refers_to_id string, payload_digest string, http string, payload binary"
+_WARC = "record_id string, record_type string, url string, date string, refers_to_id string, payload_bytes bigint, payload_digest string, http string, payload binary"
+_ARROW = {"binary": pa.binary(), "bigint": pa.int64(), "string": pa.string()}
 
 
 def arc_records(archives: DataFrame) -> DataFrame:
@@ -133,12 +134,18 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all compressed WARC archives under ``path``, cut by their declared lengths."""
+    """The records of all compressed WARC archives under ``path``, cut by their declared lengths.
+
+    ``payload_bytes`` and ``payload_digest`` are worked out from the payload as
+    read; a stored payload that doesn't have the digest declared for it is an
+    error.  Revisits have no payload, so their size is null and their digest
+    the declared one.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import gzip
 
-        schema = pa.schema([(c.split()[0], pa.binary() if c.endswith("binary") else pa.string()) for c in _WARC.split(", ")])
+        schema = pa.schema([(name, _ARROW[kind]) for name, kind in map(str.split, _WARC.split(", "))])
         for batch in batches:
             for packed in batch["content"]:
                 content, at, rows, size = gzip.decompress(packed.as_py()), 0, [], 0
@@ -147,6 +154,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     head = dict(line.split(": ", 1) for line in content[at:end].decode("utf-8", "replace").split("\r\n")[1:])
                     block = content[end + 4 : end + 4 + int(head["Content-Length"])]
                     http, gap, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+                    declared = head["WARC-Payload-Digest"].removeprefix("sha1:")
+                    stored = head["WARC-Type"] == "response"
+                    if stored and hashlib.sha1(payload).hexdigest() != declared:
+                        raise ValueError(f"{head['WARC-Record-ID']}: the payload is damaged")
                     rows.append(
                         {
                             "record_id": head["WARC-Record-ID"],
@@ -154,7 +165,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                             "url": head.get("WARC-Target-URI"),
                             "date": head["WARC-Date"],
                             "refers_to_id": head.get("WARC-Refers-To"),
-                            "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha1:"),
+                            "payload_bytes": len(payload) if stored else None,
+                            "payload_digest": declared,
                             "http": (http + gap).decode("utf-8", "replace"),
                             "payload": payload,
                         }

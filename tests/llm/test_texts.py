@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 import zlib
@@ -66,14 +67,17 @@ def test_chat_round_trip(spark):
         {"output": said, "instruction": "x"},
         {"history": turns[:1], "chosen": said},
         {"something": "else"},
+        {"id": 5, "messages": [t | {"name": None, "meta": {"prompt": [1]}} for t in turns], "meta": {"prompt": "x", "tags": ["a"]}},
     ]
-    rows = [(i, json.dumps(r)) for i, r in enumerate(records)] + [(6, None), (7, "no json")]
-    formatted_rows = formatted(canonical_turns(spark.createDataFrame(rows, "conv_id int, record string")))
+    rows = [(i, json.dumps(r)) for i, r in enumerate(records)] + [(7, None), (8, "no json")]
+    canonical = canonical_turns(spark.createDataFrame(rows, "conv_id int, record string"))
+    assert [row.status for row in canonical.orderBy("conv_id").collect()] == ["ok"] * 5 + ["unknown layout", "ok", "unreadable", "unreadable"]
+    formatted_rows = formatted(canonical)
     found = {row.conv_id: row for row in read_back(formatted_rows).collect()}
     both = [("user", said), ("assistant", said)]
-    wanted = [both, [("us\ner", ""), both[1]], [both[0], ("assistant", "")], [("user", "x"), both[1]], both, [], [], []]
-    assert [[tuple(t) for t in found[i].turns] for i in range(8)] == wanted
-    assert [found[i].loss_text for i in range(8)] == [said, said, "", said, said, "", "", ""]
+    wanted = [both, [("us\ner", ""), both[1]], [both[0], ("assistant", "")], [("user", "x"), both[1]], both, [], both, [], []]
+    assert [[tuple(t) for t in found[i].turns] for i in range(9)] == wanted
+    assert [found[i].loss_text for i in range(9)] == [said, said, "", said, said, "", said, "", ""]
 
 
 @pytest.mark.parametrize("texts", [1, 2, 59, 60, 61])
@@ -110,6 +114,15 @@ def test_arc_to_warc_and_back(spark, scratch_dir):
     assert found["http://a/1"].refers_to_id == found["http://b/2"].record_id
     assert found["http://a/1"].payload_digest == found["http://b/2"].payload_digest
     assert found["http://b/2"].date == "2020-01-02T03:04:05Z"
+    assert (found["http://b/2"].payload_bytes, found["http://a/1"].payload_bytes) == (len(big), None)
+    damaged = os.path.join(scratch_dir, "damaged-warc")
+    os.mkdir(damaged)
+    for name in os.listdir(path):
+        if name.endswith(".gz"):
+            with gzip.open(os.path.join(path, name)) as whole, gzip.open(os.path.join(damaged, name), "wb") as copy:
+                copy.write(whole.read().replace(b"small", b"smell"))
+    with pytest.raises(Exception, match="payload is damaged"):
+        read_warc(spark, damaged).collect()
     with pytest.raises(Exception, match="cut off"):
         arc_records(spark.createDataFrame([("bad", files[0][1][:-9])], "path string, content binary")).collect()
 
