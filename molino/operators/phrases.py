@@ -28,10 +28,10 @@ class PhraseIndex:
         words = lines.select(*LINE_KEY, tokenize(F.col("value")).alias("words")).where(F.size("words") > 0)
         words.write.parquet(f"{self.root}/lines")
         stored = self.spark.read.parquet(f"{self.root}/lines")
-        places = stored.select(*LINE_KEY, "words", F.explode(F.array_distinct("words")).alias("word"))
-        numbers = F.filter(F.transform("words", lambda w, i: F.when(w == F.col("word"), i + 1)), lambda i: i.isNotNull())
+        places = stored.select(*LINE_KEY, F.posexplode("words").alias("place", "word"))
+        positions = F.array_sort(F.collect_list(F.col("place") + 1)).alias("positions")
         # lines are part of the order, so that a frequent word spreads over several files
-        postings = places.select("word", *LINE_KEY, numbers.alias("positions")).repartitionByRange("word", *LINE_KEY)
+        postings = places.groupBy("word", *LINE_KEY).agg(positions).repartitionByRange("word", *LINE_KEY)
         postings.sortWithinPartitions("word", *LINE_KEY).write.parquet(f"{self.root}/postings")
 
     def search(self, phrases: Sequence[str], around: int = 5) -> DataFrame:
