@@ -49,6 +49,10 @@ def one_apart(a: str, b: str) -> bool:
 def test_misspellings_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(4)
     words = {"".join(draw.choice("abñ") for _ in range(draw.randrange(4, 7))) for _ in range(250)} | {"camion", "camión", "𝒳bcd", "abcd"}
+    for length in (19, 20, 21, 22, 23, 5000):  # long words, each with changed, longer and shorter ones
+        word = "".join(draw.choice("abñ") for _ in range(length))
+        for at in (0, length // 2 - 1, length // 2, length - 1):
+            words |= {word, word[:at] + "x" + word[at + 1 :], word[:at] + "y" + word[at:], word[:at] + word[at + 1 :]}
     counts = {word: draw.choice((1, 2, 9, 10, 20, 100, 100)) for word in words}
     expected = {}
     for word, n in counts.items():
