@@ -1,4 +1,4 @@
-"""Topics, likely misspellings and phrase searches against plain versions."""
+"""Topics, likely misspellings, set phrases and phrase searches against plain versions."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from molino.operators.phrases import PhraseIndex
+from molino.operators.recurring import longest_recurring
 from molino.operators.spelling import likely_misspellings
 from molino.operators.topics import topics_of_files
 from molino.plans.text import corpus
@@ -67,6 +68,38 @@ def tokens(text: str | None) -> list[str]:
     return re.sub(r"[^a-z0-9_ \t\n\x0b\f\r]", "", (text or "").lower()).split()
 
 
+def set_phrases(lines, least_count=5):
+    """All recurring sequences by plain counting, one length after the other, without those in a longer one."""
+    found, length = {}, 3
+    while counts := Counter(tuple(words[i : i + length]) for words in lines for i in range(len(words) - length + 1)):
+        recurring = {s: n for s, n in counts.items() if n >= least_count}
+        if not recurring:
+            break
+        for s in recurring:
+            found.pop(s[1:], None), found.pop(s[:-1], None)
+        found |= recurring
+        length += 1
+    return {(" ".join(s), len(s), n) for s, n in found.items()}
+
+
+def test_set_phrases_equal_a_plain_count(spark):
+    draw = random.Random(8)
+    lines = [[draw.choice("abcdefgh") for _ in range(draw.randrange(30))] for _ in range(300)]
+    passage = [draw.choice("klmnop") for _ in range(150)]
+    for i in range(7):  # a long passage in different surroundings, cut at different places
+        lines.append([draw.choice("abc"), *passage[i * 3 :], draw.choice("abc")])
+    lines += [["ja"] * 60, ["x", "y"] * 20, [], None] + [["one", "line", "copied", "often"]] * 40
+    rows = spark.createDataFrame([(words,) for words in lines], "words array<string>")
+    found = [tuple(r) for r in longest_recurring(rows).collect()]
+    assert set(found) == set_phrases([words or [] for words in lines]) and len(found) == len(set(found)) > 100
+
+
+def test_set_phrases_of_the_corpus(spark, data_dir):
+    lines = {tuple(r) for r in spark.read.parquet(f"{data_dir}/corpus_lines.parquet").select("file_path", "line_no", "value").collect()}
+    found = [tuple(r) for r in corpus.recurring_phrases(spark, data_dir).collect()]
+    assert set(found) == set_phrases([tokens(value) for _, _, value in lines]) and len(found) == len(set(found)) > 0
+
+
 def hits(lines, phrases):
     for phrase in phrases:
         wanted = tokens(phrase)
@@ -93,7 +126,7 @@ def test_phrase_search_over_the_corpus(spark, data_dir):
     assert found == Counter(hits(lines, corpus.PHRASES)) and found
 
 
-@pytest.mark.parametrize("query", [corpus.file_topics, corpus.spelling_variants, corpus.phrase_search_job])
+@pytest.mark.parametrize("query", [corpus.file_topics, corpus.spelling_variants, corpus.recurring_phrases, corpus.phrase_search_job])
 def test_empty_corpus(spark, scratch_dir, query):
     folder = os.path.join(scratch_dir, f"empty-{query.__name__}")
     spark.createDataFrame([], f"{LINES}, modified_at timestamp").write.parquet(f"{folder}/corpus_lines.parquet")
