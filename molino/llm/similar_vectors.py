@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by binary codes of randomly rotated vectors.
 
-A vector is rotated at random several times and keeps the signs, with a
-correction factor: the inner product of the vector and its code.  Groups of
-signs choose candidates.  For a candidate pair the code of one and the
-coordinates of the other give an unbiased estimate of their cosine with a
-confidence bound; only pairs that may reach the limit are computed exactly.
+A vector is rotated at random several times.  Stored are its signs there, its
+coordinates rounded to a byte each, and a correction factor: the inner product
+of the vector and its signs.  Groups of signs choose candidates.  For a
+candidate pair the signs of one and the rounded coordinates of the other give
+an unbiased estimate of their cosine with a confidence bound.  Only vectors
+with a pair that may reach the limit are fetched, to compute that pair exactly.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from molino.llm.components import Forest, block_pairs, components
 from molino.llm.tables import written
 
-#: Signs kept as the code of a vector, at least.
+#: Signs and rounded coordinates kept of a vector.
 CODE_BITS = 512
 #: Chance that a pair at the limit shares no group of signs.
 MISSED = 1e-5
 #: Half-width of the confidence bound, in standard errors of the estimate.
 ERRORS = 5.0
-BLOCK_VECTORS = 128
+#: Vectors in a block; two blocks meet in a task.
+BLOCK_VECTORS = 512
 #: Codes in a block of a large bucket, and about so many in a task's group of small buckets.
 BLOCK_CODES, GROUP_CODES = 2048, 1 << 14
 
@@ -35,7 +37,31 @@ BLOCK_CODES, GROUP_CODES = 2048, 1 << 14
 def rotations(size: int, bits: int) -> np.ndarray:
     """Random orthogonal matrices of ``size`` columns on top of each other, at least ``bits`` rows; the same in every process."""
     random = np.random.default_rng(size)
-    return np.concatenate([np.linalg.qr(random.standard_normal((size, size)))[0] for _ in range(-(-bits // size))])
+    turned = [np.linalg.qr(random.standard_normal((size, size))) for _ in range(-(-bits // size))]
+    return np.concatenate([q * np.sign(r.diagonal()) for q, r in turned])  # the signs make every direction equally likely
+
+
+def corrections(turned: np.ndarray, coordinates: np.ndarray) -> tuple[float, float]:
+    """Correction factor of a unit vector's signs, and the standard error of estimates by them.
+
+    ``coordinates`` are the vector's along the rows of ``turned``.  The error
+    is that for a second vector at a right angle; it falls with the sine of
+    the angle between the two.
+    """
+    factor = float(np.abs(coordinates).sum())
+    length = float(np.linalg.norm(np.where(coordinates > 0, 1, -1).astype(turned.dtype) @ turned))
+    return factor, math.sqrt(max(0.0, (length / factor) ** 2 - 1) / max(1, turned.shape[1] - 1))
+
+
+def possible_pairs(codes: pa.Table, limit: float) -> np.ndarray:
+    """Which pairs of ``codes`` may have a cosine of ``limit`` or more; a pair that has it is missed once in a million times at most."""
+    signs = np.unpackbits(codes["code"].combine_chunks().flatten().to_numpy().view(np.uint8)).reshape(len(codes), CODE_BITS)
+    rounded = np.frombuffer(b"".join(codes["rounded"].to_pylist()), np.int8).reshape(len(codes), CODE_BITS)
+    size, factor, error, step = (codes[c].to_numpy() for c in ("size", "factor", "error", "step"))
+    estimate = (signs * np.float32(2) - 1) @ rounded.T.astype(np.float32) * step / factor[:, None]
+    rounding = step * math.sqrt(CODE_BITS / 12) / factor[:, None]
+    possible = estimate + ERRORS * (error[:, None] * math.sqrt(1 - limit**2) + rounding) >= limit
+    return possible & possible.T & (size[:, None] == size[None, :])
 
 
 def linked_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
@@ -59,27 +85,43 @@ def linked_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
         turned: dict[int, np.ndarray] = {}
         for whole in batches:
             for batch in (whole.slice(at, 500) for at in range(0, len(whole), 500)):
-                keys, buckets, codes = [], [], []
+                codes = []
                 for vector in batch["embedding"]:
                     x = np.array(vector.as_py() or [], float)
                     x = x / (np.abs(x).max() or np.nan) if len(x) and np.isfinite(x).all() else x[:0]
                     if not len(x) or not np.isfinite(x).all():
-                        keys.append(None), buckets.append(None), codes.append(None)
+                        codes.append({})
                         continue
                     if len(x) not in turned:
                         turned[len(x)] = rotations(len(x), max(CODE_BITS, signs * groups)).astype(np.float32)
-                    positive = turned[len(x)] @ x.astype(np.float32) > 0
-                    packed = np.packbits(positive[: signs * groups].reshape(groups, signs), axis=1)
-                    keys.append(xxhash.xxh3_128_digest(x.tobytes()))
-                    buckets.append([xxhash.xxh3_64_intdigest(row.tobytes(), len(x) * groups + i) - (1 << 63) for i, row in enumerate(packed)])
-                    codes.append(np.packbits(positive[:CODE_BITS]).view(np.int64))
-                longs = pa.list_(pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [batch["vec_id"], batch["embedding"], pa.array(keys, pa.binary()), pa.array(buckets, longs), pa.array(codes, longs)],
-                    names=["vec_id", "embedding", "vector_key", "buckets", "code"],
-                )
-
-    schema = "vec_id bigint, embedding array<double>, vector_key binary, buckets array<bigint>, code array<bigint>"
+                    along = turned[len(x)] @ (x / np.linalg.norm(x)).astype(np.float32)
+                    packed = np.packbits((along > 0)[: signs * groups].reshape(groups, signs), axis=1)
+                    along = along[:CODE_BITS]
+                    step = float(np.abs(along).max()) / 127
+                    factor, error = corrections(turned[len(x)][:CODE_BITS], along)
+                    codes.append(
+                        {
+                            "vector_key": xxhash.xxh3_128_digest(x.tobytes()),
+                            "buckets": [xxhash.xxh3_64_intdigest(row.tobytes(), len(x) * groups + i) - (1 << 63) for i, row in enumerate(packed)],
+                            "code": np.packbits(along > 0).view(np.int64),
+                            "rounded": np.rint(along / step).astype(np.int8).tobytes(),
+                            "size": len(x),
+                            "factor": factor,
+                            "error": error,
+                            "step": step,
+                        }
+                    )
+                made = pa.RecordBatch.from_pylist(codes, code_schema)
+                yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], *made.columns], names=["vec_id", "embedding", *code_schema.names])
+
+    longs, real = pa.list_(pa.int64()), pa.float64()
+    code_schema = pa.schema(
+        {"vector_key": pa.binary(), "buckets": longs, "code": longs, "rounded": pa.binary(), "size": pa.int64(), "factor": real, "error": real, "step": real}
+    )
+    schema = (
+        "vec_id bigint, embedding array<double>, vector_key binary, buckets array<bigint>, code array<bigint>, "
+        "rounded binary, size bigint, factor double, error double, step double"
+    )
     rows = written(vectors.mapInArrow(coded, schema).withColumn("row", F.monotonically_increasing_id()), "vector_codes")
 
     # equal vectors are one node; its first row stands for it
@@ -87,32 +129,39 @@ def linked_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
     first = rows.join(nodes.select(F.col("node").alias("row"), "copies"), "row").withColumnRenamed("row", "node")
     near = _close_codes(first.select("node", "buckets", "code"), math.acos(limit) / math.pi)
     members = components(near).select("node", F.col("component").alias("cluster"), F.lit(1).alias("weight"))
-    pairs = block_pairs(members, BLOCK_VECTORS, BLOCK_VECTORS).join(first.select("node", "embedding", "copies"), "node")
-
-    def exact(key: tuple, group: pa.Table) -> pa.Table:
-        nodes, copies, block = (group[c].to_numpy() for c in ("node", "copies", "block"))
-        sizes = np.diff(group["embedding"].combine_chunks().offsets.to_numpy())
-        found = np.zeros((len(nodes), len(nodes)), bool)
-        for size in np.unique(sizes):
-            own = np.flatnonzero(sizes == size)
-            x = np.array(group["embedding"].take(pa.array(own)).to_pylist())
-            x /= np.abs(x).max(axis=1, keepdims=True)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            turned = rotations(int(size), CODE_BITS)
-            bits = np.where(x @ turned.T > 0, 1.0, -1.0) @ turned / len(turned) * math.sqrt(size)
-            factor = np.einsum("ij,ij->i", bits, x)
-            estimate = bits @ x.T / factor[:, None]
-            spread = np.sqrt(np.maximum(np.einsum("ij,ij->i", bits, bits) / factor**2 - 1, 0) / max(1, size - 1))
-            possible = np.triu((estimate + ERRORS * spread[:, None] >= limit) | (estimate.T + ERRORS * spread >= limit), 1)
-            if key[1].as_py() != key[2].as_py():
-                possible &= block[own][:, None] != block[own][None, :]
-            i, j = np.nonzero(possible)
-            close = np.einsum("ij,ij->i", x[i], x[j]) >= limit
-            found[own[i[close]], own[j[close]]] = True
-        forest = Forest(len(nodes))
-        for i, j in np.argwhere(found).tolist():
-            forest.join(i, j)
-        links = (found | found.T) @ copies
+    met = block_pairs(members, BLOCK_VECTORS, BLOCK_VECTORS).join(first.select("node", "code", "rounded", "size", "factor", "error", "step"), "node")
+
+    def in_doubt(key: tuple, group: pa.Table) -> pa.Table:
+        nodes, block = group["node"].to_numpy(), group["block"].to_numpy()
+        possible = np.triu(possible_pairs(group, limit), 1)
+        if key[1].as_py() != key[2].as_py():
+            possible &= block[:, None] != block[None, :]
+        used = np.flatnonzero(possible.any(axis=0) | possible.any(axis=1))
+        own = {name: pa.array([value.as_py()] * len(used), pa.int64()) for name, value in zip(("cluster", "left", "right"), key, strict=True)}
+        return pa.table(own | {"node": nodes[used], "partners": pa.array([nodes[possible[i]] for i in used], pa.list_(pa.int64()))})
+
+    doubtful = met.groupBy("cluster", "left", "right").applyInArrow(
+        in_doubt, "cluster bigint, left bigint, right bigint, node bigint, partners array<bigint>"
+    )
+    pairs = written(doubtful, "possible_pairs").join(first.select("node", "embedding", "copies"), "node")
+
+    def exact(group: pa.Table) -> pa.Table:
+        group = group.sort_by("node")
+        nodes, copies = group["node"].to_numpy(), group["copies"].to_numpy()
+        unit = []
+        for vector in group["embedding"]:
+            x = np.array(vector.as_py())
+            x /= np.abs(x).max()
+            unit.append(x / np.linalg.norm(x))
+        links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
+        for i, partners in enumerate(group["partners"]):
+            others = np.searchsorted(nodes, partners.values.to_numpy())
+            if len(others):
+                others = others[np.array([unit[j] for j in others]) @ unit[i] >= limit]
+                links[i] += copies[others].sum()
+                links[others] += copies[i]
+                for j in others.tolist():
+                    forest.join(i, j)
         used = np.flatnonzero(links)
         roots = np.array([forest.root(i) for i in used], np.int64)
         return pa.table({"a": nodes[used], "b": nodes[roots], "links": links[used]})

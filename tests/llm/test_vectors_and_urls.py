@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from molino.llm.similar_vectors import linked_vectors
+from molino.llm.similar_vectors import CODE_BITS, corrections, linked_vectors, possible_pairs, rotations
 from molino.llm.url_filter import judged_urls
 
 
@@ -62,3 +63,29 @@ def test_url_rules_and_models(spark):
     assert by_id[4004].rule is None
     only_new = judged_urls(spark.createDataFrame(new, "page_id bigint, url string")).collect()
     assert {row.verdict for row in only_new} == {"allow"}
+
+
+def test_few_pairs_are_computed_exactly():
+    """Estimates from codes keep every pair at the limit and settle nearly all unrelated ones, also those of one topic."""
+    draw = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    base = unit(np.sqrt(0.8) * unit(draw.standard_normal(384)) + np.sqrt(0.2) * unit(draw.standard_normal((400, 384))))
+    vectors = np.concatenate([base, unit(base + np.sqrt(1 / 0.951**2 - 1) * unit(draw.standard_normal((400, 384))))])
+    turned = rotations(384, CODE_BITS)[:CODE_BITS]
+    along = vectors @ turned.T
+    step = np.abs(along).max(axis=1) / 127
+    factor, error = zip(*(corrections(turned, row) for row in along), strict=True)
+    codes = pa.table(
+        {
+            "code": [np.packbits(row > 0).view(np.int64) for row in along],
+            "rounded": [np.rint(row / s).astype(np.int8).tobytes() for row, s in zip(along, step, strict=True)],
+            "size": np.full(800, 384),
+            "factor": factor,
+            "error": error,
+            "step": step,
+        }
+    )
+    possible, close = possible_pairs(codes, 0.95), vectors @ vectors.T >= 0.95
+    assert close.sum() > 1400
+    assert possible[close].all()
+    assert (possible & ~close).sum() < 0.01 * (~close).sum()
