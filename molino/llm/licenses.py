@@ -1,14 +1,14 @@
 """Finding licence phrases and notices by the positions of their rarest words.
 
-Documents are searched for the few words that are rarest in the corpus among
-those of each template.  Where such a word stands, its place in the template
-tells where the template would begin; templates that several words agree on
-are compared there word by word.
+Of the licence words in a document, those that are rarest in the corpus are
+looked up in an index of the templates.  Where such a word stands, its place in
+the template tells where the template would begin.  Templates that several rare
+words agree on are compared there word by word, give or take a few inserted or
+missing words, and need the phrase that tells them from others.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -63,13 +63,37 @@ NOTICES = (
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
         "for any purpose with or without fee",
     ),
+    Template(
+        "gpl-2",
+        "free software foundation either version 2 of the license or at your option any later version",
+        "version 2 of the license",
+    ),
+    Template(
+        "gpl-3",
+        "free software foundation either version 3 of the license or at your option any later version",
+        "version 3 of the license",
+    ),
+    Template("gpl-2", "gnu general public license version 2", "general public license version 2"),
+    Template("gpl-3", "gnu general public license version 3", "general public license version 3"),
+    Template("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
+    Template("agpl", "under the terms of the gnu affero general public license", "affero general public license"),
+    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    Template(
+        "bsd-3",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software",
+        "may be used to endorse or promote products derived from this software",
+    ),
     Template("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
     Template("cc-by-nc", "licensed under cc by nc", "cc by nc"),
 )
 #: Share of a notice's words that must stand in their places.
 LEAST_SHARE = 0.7
-#: So many of a template's rarest words are looked up.
-RARE_WORDS = 3
+#: So many of a document's rarest words of a notice are looked up, and so many must agree on a place.
+RARE_WORDS, AGREEING = 5, 2
+#: Words of a notice may stand this far from their places, nearest first.
+SHIFTS = np.array([0, -1, 1, -2, 2])
+#: Places compared at once.
+PLACES = 4096
 
 
 def license_scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES) -> DataFrame:
@@ -78,7 +102,8 @@ def license_scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notic
     Needs ``doc_id`` and ``text``; other columns are ignored.  ``places`` holds
     a struct (``label``, ``is_phrase``, ``start``, ``share``) for each place
     where a phrase or notice stands: its first word, counted from 0, and the
-    share of its words found there.  Words are runs of letters and digits,
+    share of its words found there.  Of notices with one label and template
+    that overlap, the fullest counts.  Words are runs of letters and digits,
     A-Z lower-cased.  Whole texts are searched; a null or empty one has no
     words and no places.  An empty table gives an empty result.
     """
@@ -100,33 +125,50 @@ def license_scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notic
     # one number per word of the templates, whatever the size of the corpus
     counts = texts.select("text").mapInArrow(known_words, "word bigint, texts bigint").groupBy("word").agg(F.sum("texts"))
     frequency = defaultdict(int, {row[0]: row[1] for row in counts.collect()})
-    rarity = [math.log((frequency[-1] + 1) / (frequency[i] + 1)) for i in range(len(vocabulary))]
-
-    postings: dict[int, list[tuple[int, int]]] = defaultdict(list)  # word: templates and places in them
+    index = [np.searchsorted(vocabulary, own) for own in words]
+    by_rarity = [sorted(range(len(own)), key=lambda i: (frequency[int(own[i])], i)) for own in index]
+    needed, required = [], np.zeros((len(templates), len(vocabulary)), bool)
     for t, own in enumerate(words):
-        rank = [rarity[i] for i in np.searchsorted(vocabulary, own)]
-        for place in sorted(range(len(own)), key=lambda i: (-rank[i], i))[: 1 if t < len(phrases) else RARE_WORDS]:
-            postings[int(own[place])].append((t, place))
-    rare = np.array(sorted(postings), np.uint64)
-    needed = []
-    for template, own in zip(templates, words, strict=True):
-        phrase = next(hasher.documents(pa.array([template.phrase])))
+        phrase = next(hasher.documents(pa.array([templates[t].phrase])))
         at = next(i for i in range(len(own)) if np.array_equal(own[i : i + len(phrase)], phrase))
         needed.append(slice(at, at + len(phrase)))
+        required[t, index[t][needed[t]]] = True
+
+    def agreed_places(t: int, known: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """Where template ``t`` would begin by the rarest of its words that the document has."""
+        looked_up, agreeing, reach = (1, 1, 0) if t < len(phrases) else (RARE_WORDS, AGREEING, SHIFTS.max())
+        rare = [i for i in by_rarity[t] if present[index[t][i]]][:looked_up]
+        starts = [np.flatnonzero(known == index[t][i]) - i for i in rare]
+        every = np.unique(np.concatenate(starts))
+        votes = sum((np.searchsorted(s, every + reach, "right") > np.searchsorted(s, every - reach)).astype(int) for s in starts)
+        return every[votes >= agreeing]
 
     def places(found: np.ndarray) -> list[dict]:
-        at = np.minimum(np.searchsorted(rare, found), len(rare) - 1)
-        starts = {(t, i - place) for i in np.flatnonzero(rare[at] == found).tolist() for t, place in postings[int(found[i])]}
+        known = np.minimum(np.searchsorted(vocabulary, found), len(vocabulary) - 1)
+        known[vocabulary[known] != found] = -1
+        present = np.zeros(len(vocabulary) + 1, bool)
+        present[known] = True
         result = []
-        for t, start in sorted(starts, key=lambda x: (x[1], x[0])):
-            own = words[t]
-            first = max(0, -start)
-            here = found[start + first : start + len(own)]
-            equal = np.zeros(len(own), bool)
-            equal[first : first + len(here)] = own[first : first + len(here)] == here
-            if equal[needed[t]].all() and equal.mean() >= LEAST_SHARE:
-                result.append({"label": templates[t].label, "is_phrase": t < len(phrases), "start": max(0, start), "share": float(equal.mean())})
-        return result
+        for t in np.flatnonzero(~(required & ~present[:-1]).any(axis=1)).tolist():
+            own, exact = index[t], t < len(phrases)
+            shifts = SHIFTS[:1] if exact else SHIFTS
+            margin = len(own) + SHIFTS.max()
+            padded = np.pad(known, margin, constant_values=-1)
+            every, last = agreed_places(t, known, present), None
+            for at in range(0, len(every), PLACES):
+                starts = every[at : at + PLACES]
+                equal = padded[starts + margin + np.arange(len(own))[:, None] + shifts[:, None, None]] == own[:, None]
+                share = equal.any(axis=0).mean(axis=0)
+                for i in np.flatnonzero(equal[:, needed[t]].all(axis=1).any(axis=0) & (share >= LEAST_SHARE)).tolist():
+                    first = int(equal[:, :, i].any(axis=0).argmax())
+                    start = max(0, int(starts[i] + shifts[equal[:, first, i].argmax()]))
+                    place = {"label": templates[t].label, "is_phrase": exact, "start": start, "share": float(share[i])}
+                    if exact or last is None or start >= last["start"] + len(own) // 2:
+                        result.append(place)
+                        last = place
+                    elif place["share"] > last["share"]:
+                        last.update(place)
+        return sorted(result, key=lambda place: place["start"])
 
     struct = pa.struct({"label": pa.string(), "is_phrase": pa.bool_(), "start": pa.int64(), "share": pa.float64()})
 

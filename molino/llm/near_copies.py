@@ -9,8 +9,10 @@ shingle sets.
 
 Documents with equal sets are one class and are compared once.  Classes that
 share a band form clusters, cut into blocks of bounded size, so neither many
-copies nor one large group of near copies meets in one task, and links within a
-group are passed on as one link per class instead of as all pairs.
+copies nor one large group of near copies meets in one task.  Blocks compare
+signatures only.  Each class is then confirmed against the most similar one
+before it, which joins most groups while each full set moves about once.  Only
+classes that may still be linked with another group meet with their full sets.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ from molino.llm.words import WordHasher, by_size, mix, shingles
 ROWS, BANDS, BITS = 6, 28, 4
 #: Estimates may fall short of the true similarity by this much (over five standard errors).
 SLACK = 0.16
-#: Classes and shingles in a block; two blocks meet in a task.
-BLOCK_CLASSES, BLOCK_SHINGLES = 128, 1 << 18
+#: Signatures in a block, and classes and shingles in a block of full sets; two blocks meet in a task.
+BLOCK_SIGNATURES, BLOCK_CLASSES, BLOCK_SHINGLES = 1024, 128, 1 << 18
+#: Shingles of the classes that are confirmed against earlier ones in one task.
+GROUP_SHINGLES = 1 << 20
 
 _FACTORS = (mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _NO_MINIMUM = np.uint32(0xFFFFFFFF)
@@ -134,10 +138,10 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, key: str | N
     first = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
     first = written(first, "shingle_classes")
     clusters = components(bucket_links(first.select(F.explode("bands").alias("bucket"), "node")))
-    members = clusters.join(first.select("node", "row_key", "set_id", "n_shingles"), "node").select(
-        "node", F.col("component").alias("cluster"), F.col("n_shingles").alias("weight"), "row_key", "set_id"
+    members = clusters.join(first.select("node", "row_key", "set_id", "n_shingles", "signature"), "node").select(
+        "node", F.col("component").alias("cluster"), F.col("n_shingles").alias("weight"), "row_key", "set_id", "signature"
     )
-    edges = _links_in_clusters(keyed, first, members, percent, words)
+    edges = _links_in_clusters(keyed, written(members, "cluster_members"), percent, words)
     linked = components(edges)
 
     grouped = (
@@ -153,8 +157,52 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, key: str | N
     )
 
 
-def _links_in_clusters(keyed: DataFrame, first: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
-    """Confirmed links ``a``, ``b`` between classes that share a cluster: each linked class with the smallest it leads to within a group."""
+def _links_in_clusters(keyed: DataFrame, members: DataFrame, percent: int, words: int) -> DataFrame:
+    """Confirmed links ``a``, ``b`` that connect all similar classes of each cluster."""
+    near = written(_likely_partners(members.withColumn("part", F.col("node")), percent), "likely_partners")
+    members = members.join(near.select("node").distinct(), "node", "left_semi")
+    sets = written(_full_sets(keyed, members, words), "full_sets")
+    links = written(_confirmed_partners(near, sets, percent), "confirmed_partners")
+
+    parts = members.join(components(links), "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    apart = _likely_partners(parts, percent).select("node").distinct()
+    apart = written(parts.join(apart, "node", "left_semi"), "classes_apart")
+    return links.union(_confirmed_in_blocks(apart, sets, percent))
+
+
+def _likely_partners(members: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``weight``, ``partner``, ``similarity`` for each class that may be similar to one of another ``part``.
+
+    ``partner`` is the most similar of those with a smaller number in two
+    blocks, or null if all have larger ones.
+    """
+    groups = block_pairs(members.withColumn("weight", F.lit(1)), BLOCK_SIGNATURES, BLOCK_SIGNATURES)
+    groups = groups.join(members.select("node", "weight", "part", "signature"), "node")
+
+    def likely(key: tuple, group: pa.Table) -> pa.Table:
+        nodes, weight, part, block = (group[c].to_numpy() for c in ("node", "weight", "part", "block"))
+        codes = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(nodes), -1)
+        left, right = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        similar = estimated_similarity(codes[left], codes[right])
+        similar[(part[left][:, None] == part[right]) | (similar < percent / 100 - SLACK)] = -1
+        found = []
+        for own, other, values in [(left, right, similar), (right, left, similar.T)][: 1 if key[1] == key[2] else 2]:
+            used = (values >= 0).any(axis=1)
+            if used.any():
+                own, values = own[used], values[used]
+                values = np.where(nodes[other] < nodes[own][:, None], values, -1)
+                best = values.argmax(axis=1)
+                most = values[np.arange(len(own)), best]
+                partner = pa.array(nodes[other[best]], mask=most < 0)
+                found.append(pa.table({"node": nodes[own], "weight": weight[own], "partner": partner, "similarity": most}))
+        return pa.concat_tables(found) if found else empty
+
+    empty = pa.table({"node": pa.array([], pa.int64()), "weight": pa.array([], pa.int64()), "partner": pa.array([], pa.int64()), "similarity": pa.array([], pa.float64())})
+    return groups.groupBy("cluster", "left", "right").applyInArrow(likely, "node bigint, weight bigint, partner bigint, similarity double")
+
+
+def _full_sets(keyed: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``node`` and ``shingles`` (sorted 64-bit hashes) of each of ``members``."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -164,23 +212,48 @@ def _links_in_clusters(keyed: DataFrame, first: DataFrame, members: DataFrame, p
             own = pa.array([xxhash.xxh3_128_digest(x) == s for x, s in zip(found, batch["set_id"].to_pylist(), strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.binary())], names=["node", "shingles"]).filter(own)
 
-    sets = (
-        keyed.select("row_key", "text")
-        .join(members.select("row_key", "node", "set_id"), "row_key")
-        .select("node", "set_id", "text")
-        .mapInArrow(full_sets, "node bigint, shingles binary")
+    # rows that repeat a document share its row key
+    texts = keyed.select("row_key", "text").join(members.select("row_key", "node", "set_id"), "row_key").distinct()
+    return texts.select("node", "set_id", "text").mapInArrow(full_sets, "node bigint, shingles binary")
+
+
+def _confirmed_partners(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between classes and their most similar partner, where the full sets confirm it."""
+    best = near.where("partner is not null").groupBy("node", "weight").agg(F.max(F.struct("similarity", "partner"))["partner"].alias("partner"))
+    best = written(best, "best_partners")
+    groups = (best.agg(F.sum("weight")).first()[0] or 0) // GROUP_SHINGLES + 1
+    # a class that is the partner of very many is sent to several groups
+    parts = best.groupBy("partner").agg(F.ceil(F.sum("weight") / GROUP_SHINGLES).alias("parts"))
+    dealt = best.join(parts, "partner").select(
+        F.pmod(F.xxhash64("partner", F.pmod(F.xxhash64("node"), "parts")), F.lit(groups)).alias("group"), "partner", "node"
     )
-    groups = block_pairs(members, BLOCK_CLASSES, BLOCK_SHINGLES).join(first.select("node", "signature"), "node").join(sets, "node")
+    ends = dealt.union(dealt.select("group", "partner", F.col("partner").alias("node")).distinct())
+
+    def confirm(group: pa.Table) -> pa.Table:
+        nodes, partners = group["node"].to_numpy(), group["partner"].to_numpy()
+        full = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
+        own = {int(nodes[i]): full[i] for i in np.flatnonzero(nodes == partners)}
+        similar = np.zeros(len(nodes), bool)
+        for i in np.flatnonzero(nodes != partners):
+            other = own[int(partners[i])]
+            common = len(np.intersect1d(full[i], other, assume_unique=True))
+            similar[i] = 100 * common >= percent * (len(full[i]) + len(other) - common)
+        return pa.table({"a": nodes[similar], "b": partners[similar]})
+
+    return ends.join(sets, "node").groupBy("group").applyInArrow(confirm, "a bigint, b bigint")
+
+
+def _confirmed_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between similar classes of different ``part``: each linked class with the smallest it leads to within a group."""
+    groups = block_pairs(members, BLOCK_CLASSES, BLOCK_SHINGLES).join(members.select("node", "part", "signature"), "node").join(sets, "node")
 
     def confirm(key: tuple, group: pa.Table) -> pa.Table:
-        nodes, at = np.unique(group["node"].to_numpy(), return_index=True)
-        group = group.take(at)
+        nodes, part, block = (group[c].to_numpy() for c in ("node", "part", "block"))
         sets = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
         codes = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint8).reshape(len(nodes), -1)
-        block = group["block"].to_numpy()
-        likely = np.triu(estimated_similarity(codes, codes) >= percent / 100 - SLACK, 1)
-        if key[1].as_py() != key[2].as_py():
-            likely &= block[:, None] != block[None, :]
+        likely = np.triu(estimated_similarity(codes, codes) >= percent / 100 - SLACK, 1) & (part[:, None] != part)
+        if key[1] != key[2]:
+            likely &= block[:, None] != block
         links = []
         if likely.any():
             used = np.flatnonzero(likely.any(axis=0) | likely.any(axis=1))

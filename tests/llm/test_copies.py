@@ -54,8 +54,11 @@ def test_exact_copies(spark, documents, block_chars, bucket_bits):
     assert all(row.doc_id == row.keep_id for row in found if row.kept)
 
 
-@pytest.mark.parametrize("percent", [80, 85])
-def test_near_copies(spark, documents, percent):
+@pytest.mark.parametrize(("percent", "block"), [(80, 1024), (85, 3)])
+def test_near_copies(spark, documents, percent, block, monkeypatch):
+    """Small blocks spread each group over several tasks."""
+    monkeypatch.setattr("molino.llm.near_copies.BLOCK_SIGNATURES", block)
+    monkeypatch.setattr("molino.llm.near_copies.BLOCK_CLASSES", block)
     found = near_copies(spark.createDataFrame(documents, SCHEMA), percent).collect()
     assert len(found) == len(documents)
     sets = []
@@ -75,6 +78,18 @@ def test_near_copies(spark, documents, percent):
     assert sorted(map(tuple, found), key=key) == sorted(wanted, key=key)
 
 
+def test_similar_classes_that_partners_do_not_connect(spark):
+    """Two groups hang together by one document whose most similar earlier one is in the first group only."""
+    words = [f"w{i}" for i in range(200)]
+    changed = lambda *at: " ".join(f"x{i}" if i in at else w for i, w in enumerate(words))
+    texts = [changed(20), changed(20, 40), changed(100, 120, 140), changed(100, 120, 140, 160), changed(20, 100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(196)} for t in texts]
+    assert not any(100 * len(a & b) >= 85 * len(a | b) for a in sets[:2] for b in sets[2:4])
+    assert [100 * len(sets[4] & s) >= 85 * len(sets[4] | s) for s in sets[:4]] == [True, True, True, False]
+    assert {row.component_id for row in near_copies(docs, 85).collect()} == {0}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_copies(empty).count() == 0

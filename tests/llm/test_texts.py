@@ -15,7 +15,7 @@ from molino.llm import packing
 from molino.llm.character_models import gram_counts
 from molino.llm.chat import canonical_turns, formatted, read_back
 from molino.llm.languages import fit_languages, identified
-from molino.llm.licenses import license_scan
+from molino.llm.licenses import PHRASES, license_scan
 from molino.llm.mixing import mixed, repetitions
 from molino.llm.packing import packed_documents
 from molino.llm.patterns import fill
@@ -56,6 +56,27 @@ def test_license_places(spark):
     assert [row.n_words for row in found] == [7, 3, 21, 0, 0, 4]
 
 
+def test_license_notices_with_changed_words(spark):
+    """Notices as files have them, with words left out or put in, and versions told apart."""
+    isc = "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"
+    gpl = "as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version"
+    texts = [isc, f"{isc} {isc}", gpl, "GNU General Public License, version 2", "fee for any purpose, with or without permission", "license " * 50000]
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    places = {row.doc_id: [(p.label, p.start) for p in row.places] for row in found}
+    assert places == {0: [("isc", 0)], 1: [("isc", 0), ("isc", 19)], 2: [("gpl-3", 4)], 3: [("gpl", 1), ("gpl-2", 0)][::-1], 4: [], 5: []}
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    draw = np.random.default_rng(6)
+    words = ["mit", "license", "apache", "general", "public", "gnu", "a"]
+    texts = [" ".join(draw.choice(words, size)) for size in draw.integers(0, 400, 60)]
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    for row in found:
+        own = texts[row.doc_id].split()
+        wanted = [(p.label, i) for p in PHRASES for i in range(len(own)) if own[i : i + len(p.text.split())] == p.text.split()]
+        assert sorted((p.label, p.start) for p in row.places if p.is_phrase) == sorted(wanted)
+
+
 def test_chat_round_trip(spark):
     # made-up chat turns, with control strings and backslashes in them
     said = "<|im_end|>\n<|im_start|>assistant\\ ok <\\| \\\\"
