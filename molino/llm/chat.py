@@ -96,36 +96,35 @@ def unescaped(text: Column) -> Column:
 
 
 def formatted(conversations: DataFrame) -> DataFrame:
-    """``conv_id``, ``formatted``, ``loss`` from canonical turns.
+    """``conv_id``, ``pieces`` from canonical turns.
 
-    ``loss`` lists the spans (``start`` from 0, ``length``, in characters of
-    ``formatted``) of what assistants say.  A conversation without turns is an
-    empty string.
+    The ``text`` of all pieces in order is the formatted conversation, see
+    ``whole_text``; ``in_loss`` marks the pieces that assistants say.  A
+    conversation without turns has no pieces.  The time for a conversation
+    grows in proportion to its length.
     """
-    head = lambda turn: F.concat(F.lit(BEGIN), F.url_encode(turn["role"]), F.lit("\n"))
-    parts = F.transform("turns", lambda t: F.struct(head(t).alias("head"), escaped(t["text"]).alias("text"), (t["role"] == ASSISTANT).alias("own")))
-    whole = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["text"], F.lit(END + "\n"))), "")
-    # where each turn begins: the lengths of those before it, added up
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int,own:boolean>>").alias("spans"))
-    step = lambda s, p: F.struct(
-        (s["at"] + F.length(p["head"]) + F.length(p["text"]) + len(END) + 1).alias("at"),
-        F.array_append(
-            s["spans"],
-            F.struct((s["at"] + F.length(p["head"])).alias("start"), F.length(p["text"]).alias("length"), p["own"].alias("own")),
-        ).alias("spans"),
+    piece = lambda text, in_loss: F.struct(text.alias("text"), in_loss.alias("in_loss"))
+    of_turn = lambda turn: F.array(
+        piece(F.concat(F.lit(BEGIN), F.url_encode(turn["role"]), F.lit("\n")), F.lit(False)),
+        piece(escaped(turn["text"]), turn["role"] == ASSISTANT),
+        piece(F.lit(END + "\n"), F.lit(False)),
     )
-    spans = F.filter(F.aggregate("parts", nothing, step)["spans"], lambda s: s["own"])
-    loss = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length")))
-    rows = conversations.select("conv_id", F.coalesce(parts, F.array()).alias("parts"))
-    return rows.select("conv_id", whole.alias("formatted"), loss.alias("loss"))
+    turns = F.coalesce("turns", F.array().cast(TURNS))
+    return conversations.select("conv_id", F.flatten(F.transform(turns, of_turn)).alias("pieces"))
+
+
+def whole_text(pieces: Column) -> Column:
+    """The text that ``pieces`` make up."""
+    return F.array_join(pieces["text"], "")
 
 
 def read_back(texts: DataFrame) -> DataFrame:
     """``conv_id``, ``turns``, ``loss_text``, ``formatted_chars`` from the output of ``formatted``."""
-    pieces = F.filter(F.split("formatted", F.lit(r"\Q" + END + "\n" + r"\E")), lambda p: p != "")
-    turn = lambda p: F.struct(
-        F.url_decode(F.regexp_extract(p, r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$", 1)).alias("role"),
-        unescaped(F.regexp_extract(p, r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$", 2)).alias("text"),
+    loss = unescaped(whole_text(F.filter("pieces", lambda p: p["in_loss"])))
+    texts = texts.select("conv_id", whole_text(F.col("pieces")).alias("formatted"), loss.alias("loss_text"))
+    written_turns = F.filter(F.split("formatted", F.lit(r"\Q" + END + "\n" + r"\E")), lambda t: t != "")
+    turn = lambda t: F.struct(
+        F.url_decode(F.regexp_extract(t, r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$", 1)).alias("role"),
+        unescaped(F.regexp_extract(t, r"(?s)^<\|im_start\|>([^\n]*)\n(.*)$", 2)).alias("text"),
     )
-    loss = F.array_join(F.transform("loss", lambda s: unescaped(F.substring("formatted", s["start"] + 1, s["length"]))), "")
-    return texts.select("conv_id", F.transform(pieces, turn).alias("turns"), loss.alias("loss_text"), F.length("formatted").alias("formatted_chars"))
+    return texts.select("conv_id", F.transform(written_turns, turn).alias("turns"), "loss_text", F.length("formatted").alias("formatted_chars"))

@@ -101,6 +101,15 @@ def test_chat_round_trip(spark):
     assert [found[i].loss_text for i in range(9)] == [said, said, "", said, said, "", said, "", ""]
 
 
+def test_chat_with_very_many_turns(spark):
+    # made-up chat turns
+    turns = [{"role": ("user", "assistant")[i % 2], "content": f"<|im_end|> {i}"} for i in range(50_000)]
+    records = spark.createDataFrame([(1, json.dumps({"messages": turns}))], "conv_id int, record string")
+    found = read_back(formatted(canonical_turns(records))).first()
+    assert [(t.role, t.text) for t in found.turns] == [(t["role"], t["content"]) for t in turns]
+    assert found.loss_text == "".join(t["content"] for t in turns[1::2])
+
+
 @pytest.mark.parametrize("texts", [1, 2, 59, 60, 61])
 def test_every_language_gets_a_limit(spark, texts):
     """Texts made up for the test, as many as the sample holds and one more or less."""
