@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molino.llm.tables import written
+from molino.llm.tables import looked_up, written
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -15,8 +15,7 @@ def components(edges: DataFrame) -> DataFrame:
     every neighbour of a node at the smallest one (first the larger
     neighbours, then the smaller), which halves long chains; rounds end when
     each node is linked with the smallest one alone, so links that form stars
-    need no round.  A node with very many links is a skewed join key but never
-    a group in memory.  Rounds are written to the shared folder, so a lost
+    need no round.  The links of a node with very many are dealt to all tasks.  Rounds are written to the shared folder, so a lost
     executor costs one round at most.  Nodes linked only with themselves, and
     null ones, are left out.
     """
@@ -24,10 +23,10 @@ def components(edges: DataFrame) -> DataFrame:
     links = written(edges.where("a != b").select(hi.alias("hi"), lo.alias("lo")).distinct(), "links")
     while True:
         ends = links.select("lo", F.explode(F.array("hi", "lo")).alias("node"))
-        least = written(ends.groupBy("node").agg(F.min("lo").alias("component"), F.max("lo").alias("last")), "least_neighbours")
+        least = written(ends.groupBy("node").agg(F.min("lo").alias("component"), F.max("lo").alias("last"), F.count(F.lit(1)).alias("n")), "least_neighbours")
         if not least.agg(F.max(F.col("component") != F.col("last"))).first()[0]:
             return least.select("node", "component")
-        larger = links.join(least.select(F.col("node").alias("lo"), "component"), "lo").select("hi", F.col("component").alias("lo"))
+        larger = looked_up(links, least.select(F.col("node").alias("lo"), "component", "n"), "lo", spread="hi").select("hi", F.col("component").alias("lo"))
         lowest = larger.groupBy("hi").agg(F.min("lo").alias("m"))
         smaller = larger.join(lowest, "hi").where("lo != m").select("lo", "m").distinct()
         links = written(lowest.union(smaller).toDF("hi", "lo"), "links")
@@ -39,8 +38,9 @@ def bucket_links(buckets: DataFrame) -> DataFrame:
     ``buckets`` has bigint columns ``bucket`` and ``node``.  A bucket of m
     nodes gives m - 1 links, not m * m.
     """
-    least = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
-    return buckets.join(least.select("bucket", "b"), "bucket").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    least = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("last"), F.count(F.lit(1)).alias("n")).where("b != last")
+    found = looked_up(buckets, written(least.select("bucket", "b", "n"), "least_in_bucket"), "bucket", spread="node")
+    return found.where("node != b").select(F.col("node").alias("a"), "b").distinct()
 
 
 def block_pairs(members: DataFrame, block_rows: int, block_weight: int) -> DataFrame:
@@ -55,10 +55,10 @@ def block_pairs(members: DataFrame, block_rows: int, block_weight: int) -> DataF
     """
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
     blocks = sizes.select(
-        "cluster", F.greatest(F.ceil(F.col("n") / block_rows), F.ceil(F.col("w") / block_weight), F.lit(1)).alias("blocks")
+        "cluster", "n", F.greatest(F.ceil(F.col("n") / block_rows), F.ceil(F.col("w") / block_weight), F.lit(1)).alias("blocks")
     )
     return (
-        members.join(blocks, "cluster")
+        looked_up(members.select("node", "cluster"), written(blocks, "cluster_sizes"), "cluster", spread="node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
         .select("node", "cluster", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from molino.llm.tables import written
+from molino.llm.tables import looked_up, written
 from molino.sources.storage import reliable_checkpoint
 
 BLOCK_CHARS = 8192
@@ -95,12 +95,17 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS, bucket_bits: i
         longest = -(-longest // 2)
     # texts of different numbers of blocks differ, though their names may not
     identity = reduce(DataFrame.union, whole)
-    rows = rows.join(identity, "row")
-    groups = rows.groupBy("blocks", "name").agg(
-        F.count(F.lit(1)).alias("group_size"), F.max("doc_id").alias("keep_id")
-    )
-    keepers = rows.join(groups, ["blocks", "name"]).withColumn("candidate", F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    first = keepers.where("candidate").groupBy("blocks", "name").agg(F.min("row").alias("keep_row"))
-    return keepers.join(first, ["blocks", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256", *([F.col("row").alias(key)] if key else [])
+    rows = rows.join(identity, "row").select("row", "doc_id", "text_sha256", F.struct("blocks", "name").alias("identity"))
+    rows = written(rows, "text_identities")
+    # the largest doc_id, and of its rows the first; null is smaller than any id
+    last = F.max(F.struct("doc_id", (-F.col("row")).alias("place")))
+    groups = rows.groupBy("identity").agg(F.count(F.lit(1)).alias("n"), last.alias("last"))
+    found = looked_up(rows, written(groups, "equal_texts"), "identity", spread="row")
+    return found.select(
+        "doc_id",
+        F.col("last.doc_id").alias("keep_id"),
+        F.col("n").alias("group_size"),
+        (F.col("row") == -F.col("last.place")).alias("kept"),
+        "text_sha256",
+        *([F.col("row").alias(key)] if key else []),
     )

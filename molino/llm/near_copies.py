@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molino.llm.components import Forest, block_pairs, bucket_links, components
-from molino.llm.tables import written
+from molino.llm.tables import looked_up, written
 from molino.llm.words import WordHasher, by_size, mix, shingles
 
 #: A pair of similarity 0.8 shares no band with probability 2e-4, one of 0.85 with 2e-6.
@@ -134,7 +134,9 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, key: str | N
     rows = written(keyed.mapInArrow(features, schema), "shingle_sets")
 
     # one class per distinct set; its first row stands for it
-    classes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("node"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    classes = rows.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("n"), smallest)
+    classes = written(classes, "equal_sets")
     first = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi").withColumnRenamed("row", "node")
     first = written(first, "shingle_classes")
     clusters = components(bucket_links(first.select(F.explode("bands").alias("bucket"), "node")))
@@ -144,16 +146,19 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5, key: str | N
     edges = _links_in_clusters(keyed, written(members, "cluster_members"), percent, words)
     linked = components(edges)
 
-    grouped = (
-        rows.select("doc_id", "n_shingles", "set_id", "row")
-        .join(classes, "set_id", "left")
-        .join(linked, "node", "left")
-        .select("row", "doc_id", "n_shingles", F.coalesce("component", "node", "row").alias("component"))
-    )
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
-    smallest = grouped.groupBy("component").agg(first.alias("first")).select("component", "first.doc_id", "first.row").toDF("component", "component_id", "keep_key")
-    return grouped.join(smallest, "component").select(
-        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), *([F.col("row").alias(key), "keep_key"] if key else [])
+    # components are found for classes, and then looked up by the rows
+    classes = classes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = classes.groupBy("component").agg(F.min("first").alias("smallest"), F.count(F.lit(1)).alias("n"))
+    found = looked_up(classes.select("set_id", "node", "component", F.col("n").alias("copies")), written(smallest, "components"), "component", spread="node")
+    found = written(found.select("set_id", "smallest", F.col("copies").alias("n")), "components_of_sets")
+    grouped = looked_up(rows.select("row", "doc_id", "n_shingles", "set_id"), found, "set_id", spread="row")
+    grouped = grouped.withColumn("component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("smallest.doc_id")))
+    return grouped.select(
+        "doc_id",
+        "n_shingles",
+        "component_id",
+        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        *([F.col("row").alias(key), F.coalesce("smallest.row", "row").alias("keep_key")] if key else []),
     )
 
 

@@ -15,6 +15,7 @@ from molino.llm.near_copies import near_copies
 from molino.llm.packing import packed_documents
 from molino.llm.repeated_passages import without_repeats
 from molino.llm.similar_vectors import linked_vectors
+from molino.llm.tables import looked_up, written
 from molino.llm.target_resampling import resampled
 from molino.llm.url_filter import judged_urls
 from molino.llm.web_archives import arc_records, read_warc, warc_records, write_warc
@@ -134,11 +135,14 @@ def archived_pages(archives: DataFrame) -> DataFrame:
     write_warc(warc_records(arc_records(archives), page_id), path)
     read = read_warc(archives.sparkSession, path)
     records = read.select("record_id", page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to_id")
+    records = written(records, "archived_records")
     # rows that repeat a page are equal archives, so their records share an id
     stored = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_id")).agg(
         F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("stored_bytes"), F.max("payload_digest").alias("stored_digest")
     )
+    revisits = records.where("record_type = 'revisit'").groupBy("refers_to_id").agg(F.count(F.lit(1)).alias("n"))
+    stored = written(stored.join(revisits, "refers_to_id"), "revisited_records")
     own = lambda column, other: F.when(F.col("record_type") == "revisit", F.col(other)).otherwise(F.col(column)).alias(column)
-    return records.join(stored, "refers_to_id", "left").select(
+    return looked_up(records, stored, "refers_to_id", spread="record_id").select(
         "page_id", own("payload_bytes", "stored_bytes"), own("payload_digest", "stored_digest"), "record_type", "refers_to"
     )

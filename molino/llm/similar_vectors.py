@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from molino.llm.components import Forest, block_pairs, components
-from molino.llm.tables import written
+from molino.llm.tables import looked_up, written
 
 #: Signs and rounded coordinates kept of a vector.
 CODE_BITS = 512
@@ -125,7 +125,10 @@ def linked_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
     rows = written(vectors.mapInArrow(coded, schema).withColumn("row", F.monotonically_increasing_id()), "vector_codes")
 
     # equal vectors are one node; its first row stands for it
-    nodes = rows.where("vector_key is not null").groupBy("vector_key").agg(F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"))
+    nodes = rows.where("vector_key is not null").groupBy("vector_key").agg(
+        F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first")
+    )
+    nodes = written(nodes, "equal_vectors")
     first = rows.join(nodes.select(F.col("node").alias("row"), "copies"), "row").withColumnRenamed("row", "node")
     near = _close_codes(first.select("node", "buckets", "code"), math.acos(limit) / math.pi)
     members = components(near).select("node", F.col("component").alias("cluster"), F.lit(1).alias("weight"))
@@ -168,20 +171,19 @@ def linked_vectors(vectors: DataFrame, limit: float = 0.95) -> DataFrame:
 
     linked = written(pairs.groupBy("cluster", "left", "right").applyInArrow(exact, "a bigint, b bigint, links bigint"), "vector_links")
     others = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    grouped = (
-        rows.select("vec_id", "vector_key", "row")
-        .join(nodes, "vector_key", "left")
-        .join(others, "node", "left")
-        .join(components(linked.select("a", "b")), "node", "left")
-        .select(
-            "vec_id",
-            (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "node", "row").alias("component"),
-        )
-    )
-    smallest = grouped.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    return grouped.join(smallest, "component").select(
-        "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
+    # components are found for distinct vectors, and then looked up by the rows
+    nodes = nodes.join(others, "node", "left").join(components(linked.select("a", "b")), "node", "left")
+    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
+    smallest = nodes.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    found = looked_up(nodes.select("vector_key", "node", "component", "copies", "links"), written(smallest, "components"), "component", spread="node")
+    found = written(found.select("vector_key", "component_id", "links", F.col("copies").alias("n")), "components_of_vectors")
+    grouped = looked_up(rows.select("vec_id", "vector_key", "row"), found, "vector_key", spread="row")
+    component = F.when(F.col("vector_key").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
+    return grouped.select(
+        "vec_id",
+        (F.coalesce("n", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        component.alias("component_id"),
+        F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molino.llm.tables import written
+from molino.llm.tables import looked_up, written
 
 #: Fields of a record's header line by version, as the archive's first record names them.
 FIELDS = {
@@ -102,8 +102,8 @@ def warc_records(records: DataFrame, order: Column) -> DataFrame:
     record's text up to its end mark.
     """
     large = records.where(F.length("payload") >= LEAST_REVISIT).groupBy("payload_digest")
-    shared = large.agg(F.max_by("record_id", order).alias("stored_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    found = records.join(written(shared, "shared_payloads"), "payload_digest", "left")
+    shared = large.agg(F.max_by("record_id", order).alias("stored_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = looked_up(records, written(shared, "shared_payloads"), "payload_digest", spread="record_id").drop("n")
     revisit = F.coalesce((F.length("payload") >= LEAST_REVISIT) & (F.col("stored_id") != F.col("record_id")), F.lit(False))
     found = found.withColumn("record_type", F.when(revisit, "revisit").otherwise("response"))
     found = found.withColumn("refers_to_id", F.when(revisit, F.col("stored_id")))

@@ -13,6 +13,7 @@ import pytest
 from molino.llm.components import components
 from molino.llm.exact_copies import exact_copies
 from molino.llm.near_copies import near_copies
+from molino.llm.tables import looked_up
 
 SCHEMA = "doc_id bigint, text string, row int, place string"
 
@@ -123,3 +124,13 @@ def test_a_very_long_text_takes_seconds(spark):
     started = time.monotonic()
     assert {r.doc_id: r.keep_id for r in exact_copies(docs).collect()} == {0: 1, 1: 1, 2: 2}
     assert time.monotonic() - started < 120
+
+
+def test_looked_up_equals_left_join(spark):
+    """One key holds most rows, some rows have no key, and some keys have no facts."""
+    keys = [7] * 3000 + [None] * 500 + list(range(100, 1700)) + [-1, -1]
+    rows = spark.createDataFrame(list(enumerate(keys)), "row bigint, key bigint")
+    facts = spark.createDataFrame([(7, 3000, "hot"), *((k, 1, str(k)) for k in range(100, 1700)), (5, 0, "unused")], "key bigint, n bigint, fact string")
+    wanted = {(i, k, "hot" if k == 7 else str(k) if k and k >= 100 else None) for i, k in enumerate(keys)}
+    found = looked_up(rows, facts, "key", spread="row").select("row", "key", "fact").collect()
+    assert len(found) == len(keys) and {tuple(r) for r in found} == wanted
