@@ -46,6 +46,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._data(version))
 
+    def read_all(self, before: int | None = None) -> DataFrame | None:
+        """The rows of all committed versions (below ``before``), for tables whose versions hold only new rows."""
+        paths = [self._data(v) for v in self.committed_versions() if before is None or v < before]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def commit(self, df: DataFrame, version: int) -> DataFrame:
         """Write ``df`` as ``version`` and mark it committed; returns the written table."""
         df.write.mode("overwrite").parquet(self._data(version))

@@ -3,22 +3,23 @@
 Every job keeps its progress in a checkpoint under ``state_root`` and
 publishes its results as a :class:`~molino.sources.versioned.VersionedTable`
 whose versions are numbered by micro-batch id.  After a stop, Spark replays
-an unfinished micro-batch with the same rows.  A batch whose version is
-already committed is read in full, as Spark's state store requires, but not
-merged again; the tables that follow from it are written again, so nothing is
-lost or applied twice.
-
-Stateful de-duplication and aggregation run in Spark's state store; the
-``foreachBatch`` sinks only merge each batch's changed rows into the
-published table.
+an unfinished micro-batch with the same rows.  A table whose version is
+already committed is not merged again; those that follow from it are written
+again, so nothing is lost or applied twice.
+
+Lines and records that arrived before are found by joining a batch with the
+stored keys of earlier ones, so no job holds the keys of all rows in memory.
+What is left is counted and added to the published table.
 """
 
 from __future__ import annotations
 
 import datetime
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +27,7 @@ from molino.functions.text import is_blank
 from molino.functions.time import utc_day
 from molino.operators import classifier
 from molino.operators.counting import by_count_then_word, count_words
-from molino.operators.customers import RECORD_COLUMNS, quarantined, upsert
+from molino.operators.customers import RECORD_COLUMNS, RECORD_KEY, quarantined, upsert
 from molino.operators.lines import LINE_KEY
 from molino.operators.models import VERSION_KEY, latest_versions
 from molino.operators.ranking import top_k
@@ -41,11 +42,10 @@ def _start(
     df: DataFrame,
     state_root: str,
     sink: Callable[[DataFrame, int], None],
-    output_mode: str = "update",
     available_now: bool = True,
 ) -> StreamingQuery:
     writer = (
-        df.writeStream.outputMode(output_mode)
+        df.writeStream.outputMode("append")
         .option("checkpointLocation", f"{state_root}/_checkpoint")
         .foreachBatch(sink)
     )
@@ -66,25 +66,45 @@ def replace_rows(current: DataFrame | None, changed: DataFrame, key: Sequence[st
     return kept.unionByName(changed)
 
 
-def _read_in_full(batch: DataFrame) -> None:
-    batch.write.format("noop").mode("overwrite").save()
+def _unseen(log: VersionedTable, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
+    """Store in ``log`` one of ``rows`` for each ``key`` that no earlier batch had, and return them."""
+    if log.is_committed(batch_id):
+        return log.read(batch_id)
+    fresh = rows.dropDuplicates(list(key))
+    earlier = log.read_all(before=batch_id)
+    if earlier is not None:
+        seen = earlier.select(*[F.col(c).alias(f"seen_{c}") for c in key])
+        fresh = fresh.join(seen, reduce(and_, [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in key]), "left_anti")
+    return log.commit(fresh, batch_id)
 
 
-def _merging_sink(table: VersionedTable, key: Sequence[str], after: Callable[[DataFrame, DataFrame, int], None] | None = None):
-    """A foreachBatch sink that merges each batch's changed rows into ``table``."""
+def _adding_sink(
+    state_root: str,
+    table: VersionedTable,
+    columns: Sequence[str],
+    summary: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    totals: Sequence[Column],
+    after: Callable[[DataFrame, DataFrame, int], None] | None = None,
+):
+    """A foreachBatch sink that adds the ``summary`` of each batch's new lines to ``table``.
+
+    ``totals`` combine the rows of one ``key``, of the table and the summary.
+    ``after`` gets the published table, the batch's new lines and its id.
+    """
+    log = VersionedTable(table.spark, f"{state_root}/lines")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if table.is_committed(batch_id):
-                _read_in_full(batch)
-                published = table.read(batch_id)
-            else:
-                published = table.commit(replace_rows(_previous(table, batch_id), batch, key), batch_id)
-            if after is not None:
-                after(published, batch, batch_id)
-        finally:
-            batch.unpersist()
+        lines = _unseen(log, batch.select(*LINE_KEY, *columns), LINE_KEY, batch_id)
+        if table.is_committed(batch_id):
+            published = table.read(batch_id)
+        else:
+            changed, current = summary(lines), _previous(table, batch_id)
+            if current is not None:
+                changed = current.unionByName(changed).groupBy(*key).agg(*totals)
+            published = table.commit(changed, batch_id)
+        if after is not None:
+            after(published, lines, batch_id)
 
     return sink
 
@@ -97,15 +117,18 @@ def latest_table(spark: SparkSession, root: str) -> DataFrame | None:
 # --- word counts -----------------------------------------------------------------
 
 
-def _stream_counts(lines: DataFrame) -> DataFrame:
-    distinct = lines.select(*LINE_KEY, "value").dropDuplicates(list(LINE_KEY))
-    return count_words(drop_stop_words(token_rows(distinct, keep=(), with_position=False)))
+def _kept_words(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return count_words(drop_stop_words(token_rows(lines, keep=by, with_position=False)), by=by)
+
+
+def _counting_sink(state_root: str, table: VersionedTable, after=None):
+    return _adding_sink(state_root, table, ["value"], _kept_words, ["word"], [F.sum("count").alias("count")], after)
 
 
 def start_word_counts(lines: DataFrame, state_root: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``<state_root>/counts`` equal to the word counts of all distinct lines so far."""
     table = VersionedTable(lines.sparkSession, f"{state_root}/counts")
-    return _start(_stream_counts(lines), state_root, _merging_sink(table, ["word"]), available_now=available_now)
+    return _start(lines, state_root, _counting_sink(state_root, table), available_now=available_now)
 
 
 def start_top_words(lines: DataFrame, state_root: str, k: int = 20, available_now: bool = True) -> StreamingQuery:
@@ -117,8 +140,7 @@ def start_top_words(lines: DataFrame, state_root: str, k: int = 20, available_no
     def publish_top(counts: DataFrame, batch: DataFrame, batch_id: int) -> None:
         top.commit(top_k(counts, k, by_count_then_word()).select("rank", "word", "count"), batch_id)
 
-    sink = _merging_sink(table, ["word"], after=publish_top)
-    return _start(_stream_counts(lines), state_root, sink, available_now=available_now)
+    return _start(lines, state_root, _counting_sink(state_root, table, after=publish_top), available_now=available_now)
 
 
 def start_windowed_word_counts(
@@ -133,16 +155,15 @@ def start_windowed_word_counts(
     holds its counts.
     """
     spark = lines.sparkSession
-    distinct = lines.select(*LINE_KEY, "value", "modified_at").dropDuplicates([*LINE_KEY, "modified_at"])
-    toks = drop_stop_words(token_rows(distinct, keep=("modified_at",), with_position=False))
-    counts = toks.groupBy(F.window("modified_at", "1 day").alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.select(utc_day(F.col("w.start")).alias("day"), "word", "count")
     table = VersionedTable(spark, f"{state_root}/counts")
     progress = VersionedTable(spark, f"{state_root}/progress")
     closed = VersionedTable(spark, f"{state_root}/closed")
     allowance_us = _interval_micros(spark, allowance)
 
-    def close_days(published: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def with_day(fresh: DataFrame) -> DataFrame:
+        return fresh.withColumn("day", utc_day(F.col("modified_at")))
+
+    def close_days(published: DataFrame, fresh: DataFrame, batch_id: int) -> None:
         before = _previous(progress, batch_id)
         old_mark = before.first()["mark"] if before is not None else None
         newest = published.agg(F.max("day").alias("d")).first()["d"]
@@ -154,7 +175,7 @@ def start_windowed_word_counts(
         mark = max([m for m in (old_mark, new_mark) if m is not None], default=None)
         if mark is not None:
             day_end = (F.unix_date(F.col("day")).cast("bigint") + F.lit(1)) * F.lit(DAY_MICROS)
-            changed = published.join(batch.select("day").distinct(), "day", "left_semi")
+            changed = published.join(with_day(fresh).select("day").distinct(), "day", "left_semi")
             if old_mark is not None:
                 newly = published.where((day_end <= F.lit(mark)) & (day_end > F.lit(old_mark)))
                 changed = changed.where(day_end <= F.lit(old_mark)).unionByName(newly)
@@ -163,8 +184,10 @@ def start_windowed_word_counts(
             closed.commit(changed, batch_id)
         progress.commit(spark.createDataFrame([(mark,)], "mark bigint"), batch_id)
 
-    sink = _merging_sink(table, ["day", "word"], after=close_days)
-    return _start(counts, state_root, sink, available_now=available_now)
+    total = F.sum("count").alias("count")
+    count = lambda fresh: _kept_words(with_day(fresh), by=("day",))
+    sink = _adding_sink(state_root, table, ["value", "modified_at"], count, ["day", "word"], [total], close_days)
+    return _start(lines, state_root, sink, available_now=available_now)
 
 
 def _interval_micros(spark: SparkSession, interval: str) -> int:
@@ -173,14 +196,18 @@ def _interval_micros(spark: SparkSession, interval: str) -> int:
 
 def start_line_count_per_file(lines: DataFrame, state_root: str, available_now: bool = True) -> StreamingQuery:
     """Running lines, blank-or-NULL lines and latest modification per file."""
-    distinct = lines.select(*LINE_KEY, "value", "modified_at").dropDuplicates(list(LINE_KEY))
-    per_file = distinct.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("value").isNull() | is_blank(F.col("value")), 1)).alias("n_blank"),
-        F.max("modified_at").alias("last_modified"),
-    )
+
+    def per_file(fresh: DataFrame) -> DataFrame:
+        return fresh.groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(F.when(F.col("value").isNull() | is_blank(F.col("value")), 1)).alias("n_blank"),
+            F.max("modified_at").alias("last_modified"),
+        )
+
     table = VersionedTable(lines.sparkSession, f"{state_root}/files")
-    return _start(per_file, state_root, _merging_sink(table, ["file_path"]), available_now=available_now)
+    totals = [F.sum("n_lines").alias("n_lines"), F.sum("n_blank").alias("n_blank"), F.max("last_modified").alias("last_modified")]
+    sink = _adding_sink(state_root, table, ["value", "modified_at"], per_file, ["file_path"], totals)
+    return _start(lines, state_root, sink, available_now=available_now)
 
 
 def start_late_lines(lines: DataFrame, state_root: str, max_days_behind: int = 1, available_now: bool = True) -> StreamingQuery:
@@ -191,42 +218,32 @@ def start_late_lines(lines: DataFrame, state_root: str, max_days_behind: int = 1
     how many days behind they are; they are not otherwise dropped.
     """
     spark = lines.sparkSession
-    distinct = lines.select(*LINE_KEY, "modified_at").dropDuplicates(list(LINE_KEY))
+    log = VersionedTable(spark, f"{state_root}/lines")
     progress = VersionedTable(spark, f"{state_root}/progress")
     late = VersionedTable(spark, f"{state_root}/late")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if late.is_committed(batch_id):
-            return _read_in_full(batch)
-        batch = batch.withColumn("day", utc_day(F.col("modified_at"))).persist()
-        try:
-            before = _previous(progress, batch_id)
-            stream_day = before.first()["day"] if before is not None else None
-            if stream_day is not None:
-                behind = F.datediff(F.lit(stream_day), F.col("day"))
-                rows = batch.where(behind > F.lit(max_days_behind)).select(
-                    *LINE_KEY, "modified_at", F.lit(stream_day).alias("stream_day"), behind.alias("days_behind")
-                )
-            else:
-                rows = batch.select(
-                    *LINE_KEY, "modified_at", F.lit(None).cast("date").alias("stream_day"),
-                    F.lit(None).cast("int").alias("days_behind"),
-                ).where(F.lit(False))
-            newest = batch.agg(F.max("day").alias("day")).first()["day"]
-            days = [d for d in (stream_day, newest) if d is not None]
-            progress.commit(spark.createDataFrame([(max(days) if days else None,)], "day date"), batch_id)
-            late.commit(rows, batch_id)
-        finally:
-            batch.unpersist()
+            return
+        fresh = _unseen(log, batch.select(*LINE_KEY, "modified_at"), LINE_KEY, batch_id)
+        fresh = fresh.withColumn("day", utc_day(F.col("modified_at")))
+        before = _previous(progress, batch_id)
+        stream_day = before.first()["day"] if before is not None else None
+        behind = F.datediff(F.lit(stream_day).cast("date"), F.col("day"))  # null before there is any progress
+        rows = fresh.where(behind > F.lit(max_days_behind)).select(
+            *LINE_KEY, "modified_at", F.lit(stream_day).cast("date").alias("stream_day"), behind.alias("days_behind")
+        )
+        newest = fresh.agg(F.max("day").alias("day")).first()["day"]
+        days = [d for d in (stream_day, newest) if d is not None]
+        progress.commit(spark.createDataFrame([(max(days) if days else None,)], "day date"), batch_id)
+        late.commit(rows, batch_id)
 
-    return _start(distinct, state_root, sink, output_mode="append", available_now=available_now)
+    return _start(lines, state_root, sink, available_now=available_now)
 
 
 def read_late_lines(spark: SparkSession, state_root: str) -> DataFrame:
     """All lines set aside so far by :func:`start_late_lines`."""
-    table = VersionedTable(spark, f"{state_root}/late")
-    paths = [table._data(v) for v in table.committed_versions()]
-    return spark.read.parquet(*paths)
+    return VersionedTable(spark, f"{state_root}/late").read_all()
 
 
 # --- customers and models --------------------------------------------------------
@@ -248,7 +265,7 @@ def start_customer_upsert(records: DataFrame, state_root: str, available_now: bo
         finally:
             batch.unpersist()
 
-    return _start(records, state_root, sink, output_mode="append", available_now=available_now)
+    return _start(records, state_root, sink, available_now=available_now)
 
 
 def start_customer_scoring(
@@ -261,24 +278,19 @@ def start_customer_scoring(
     """Score each arriving usable record (age and balance present) with fixed model weights.
 
     Stored copies of a record are scored once, however far apart they arrive.
-    Scores are appended to
-    ``<state_root>/scores`` by a file sink, exactly once per record.
+    Each batch's scores are a version of ``<state_root>/scores``; :func:`read_scores` reads all.
     """
+    scores = VersionedTable(records.sparkSession, f"{state_root}/scores")
     usable = records.where(
         F.col("edad").isNotNull() & F.col("saldo").isNotNull() & ~F.isnan("saldo")
     )
-    distinct = usable.dropDuplicates(["cliente_id", "recorded_at"])
-    scored = classifier.score(distinct, intercept, weights).select(
-        "cliente_id", "recorded_at", "margin", "probability", "prediction"
-    )
-    writer = (
-        scored.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{state_root}/scores")
-        .option("checkpointLocation", f"{state_root}/_checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    scored = classifier.score(usable, intercept, weights).select(*RECORD_KEY, "margin", "probability", "prediction")
+    return _start(scored, state_root, lambda batch, batch_id: _unseen(scores, batch, RECORD_KEY, batch_id), available_now=available_now)
+
+
+def read_scores(spark: SparkSession, state_root: str) -> DataFrame:
+    """All scores so far of :func:`start_customer_scoring`."""
+    return VersionedTable(spark, f"{state_root}/scores").read_all()
 
 
 def start_model_registry(models: DataFrame, state_root: str, available_now: bool = True) -> StreamingQuery:
@@ -301,4 +313,4 @@ def start_model_registry(models: DataFrame, state_root: str, available_now: bool
         )
         registry.commit(replace_rows(_previous(registry, batch_id), changed, ["model_path"]), batch_id)
 
-    return _start(models, state_root, sink, output_mode="append", available_now=available_now)
+    return _start(models, state_root, sink, available_now=available_now)
