@@ -83,6 +83,21 @@ def weight_cells(m: Column, n_features: Column) -> Column:
     return F.when(m["type"] == F.lit(DENSE), _dense_cells(m, n_features)).otherwise(_sparse_cells(m, n_features))
 
 
+def paired_cells(new: str, old: str, n_cells: str) -> Column:
+    """The cells of two matrix columns of equal shape by place: array<struct<class_index, position, old_weight, new_weight>>."""
+
+    def pair(n: Column, o: Column) -> Column:
+        return F.struct(n["class_index"].alias("class_index"), n["position"].alias("position"), o["weight"].alias("old_weight"), n["weight"].alias("new_weight"))
+
+    def matches(n: Column) -> Column:
+        here = lambda o: (o["class_index"] == n["class_index"]) & (o["position"] == n["position"])
+        return F.transform(F.filter(old, here), lambda o: pair(n, o))
+
+    # a damaged sparse matrix may name a place twice
+    whole = (F.size(new) == F.col(n_cells)) & (F.size(old) == F.col(n_cells))
+    return F.when(whole, F.zip_with(F.array_sort(new), F.array_sort(old), pair)).otherwise(F.flatten(F.transform(new, matches)))
+
+
 def intercept_value(v: Column, r: Column) -> Column:
     """Intercept of class ``r``: dense ``values[r]``; sparse the value at index r, else 0."""
     pos = F.array_position(v["indices"], r)

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from molino.functions.matrix import intercept_value
+from molino.functions.matrix import intercept_value, paired_cells, weight_cells
 from molino.operators import classifier
 from molino.operators.customers import prepared_customers
 from molino.operators.models import (
@@ -110,24 +110,19 @@ def model_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("rows") == F.col("prev_rows"))
         & (F.col("numFeatures") == F.col("prev_features"))
     )
-    weights = decoded_weights(versions)
-    new = weights.join(pairs.select("model_path", "saved_at", "prev_saved_at"), ["model_path", "saved_at"])
-    old = weights.select(
-        "model_path",
-        F.col("saved_at").alias("prev_saved_at"),
-        "class_index",
-        "position",
-        F.col("weight").alias("old_weight"),
-    )
-    joined = new.join(old, ["model_path", "prev_saved_at", "class_index", "position"])
-    return joined.select(
+    # Whole matrices meet, not their cells, so the joins hold a row per version.
+    cells = versions.select("model_path", "saved_at", weight_cells(F.col("coefficientMatrix"), F.col("numFeatures")).alias("cells"))
+    old = cells.select("model_path", F.col("saved_at").alias("prev_saved_at"), F.col("cells").alias("old_cells"))
+    both = pairs.select("model_path", "saved_at", "prev_saved_at", (F.col("rows").cast("bigint") * F.col("numFeatures")).alias("n_cells"))
+    both = both.join(cells, ["model_path", "saved_at"]).join(old, ["model_path", "prev_saved_at"])
+    return both.select("model_path", "saved_at", F.explode(paired_cells("cells", "old_cells", "n_cells")).alias("c")).select(
         "model_path",
         "saved_at",
-        "class_index",
-        "position",
-        "old_weight",
-        F.col("weight").alias("new_weight"),
-        (F.col("weight") - F.col("old_weight")).alias("delta"),
+        F.col("c.class_index").cast("int").alias("class_index"),
+        F.col("c.position").cast("int").alias("position"),
+        "c.old_weight",
+        "c.new_weight",
+        (F.col("c.new_weight") - F.col("c.old_weight")).alias("delta"),
     )
 
 

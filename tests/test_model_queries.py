@@ -139,6 +139,13 @@ def test_model_version_diff(spark, folder):
     assert rows == want
 
 
+def test_model_version_diff_joins_versions_not_weights(spark, scratch_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    plan = models.model_version_diff(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not any("position#" in line for line in joins)
+
+
 def _split_of(cid):
     return int(hashlib.md5(f"42:{cid}".encode()).hexdigest()[:8], 16) % 100 < 70
 
