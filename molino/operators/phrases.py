@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from molino.functions.text import tokenize
 from molino.operators.lines import LINE_KEY
 
+#: About so many word positions are sorted and stored together, however large the corpus.
+FILE_POSITIONS = 1_000_000
+
 
 class PhraseIndex:
     """An index of word positions, stored as two tables under ``root``.
 
-    ``postings`` has a row per word and line with the word's positions, sorted
-    by word, so that a search reads only the row groups that hold its words.
+    ``postings`` has a row per word occurrence with its position in the line,
+    sorted by word, so that a search reads only the row groups that hold its words.
     ``lines`` has the words of each line, to show what is around a hit.
     """
 
@@ -28,11 +31,12 @@ class PhraseIndex:
         words = lines.select(*LINE_KEY, tokenize(F.col("value")).alias("words")).where(F.size("words") > 0)
         words.write.parquet(f"{self.root}/lines")
         stored = self.spark.read.parquet(f"{self.root}/lines")
-        places = stored.select(*LINE_KEY, F.posexplode("words").alias("place", "word"))
-        positions = F.array_sort(F.collect_list(F.col("place") + 1)).alias("positions")
+        n_files = (stored.agg(F.sum(F.size("words"))).first()[0] or 0) // FILE_POSITIONS + 1
+        postings = stored.select(*LINE_KEY, F.posexplode("words").alias("position", "word"))
+        postings = postings.select("word", *LINE_KEY, (F.col("position") + 1).alias("position"))
         # lines are part of the order, so that a frequent word spreads over several files
-        postings = places.groupBy("word", *LINE_KEY).agg(positions).repartitionByRange("word", *LINE_KEY)
-        postings.sortWithinPartitions("word", *LINE_KEY).write.parquet(f"{self.root}/postings")
+        order = ["word", *LINE_KEY, "position"]
+        postings.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.parquet(f"{self.root}/postings")
 
     def search(self, phrases: Sequence[str], around: int = 5) -> DataFrame:
         """``phrase``, ``file_path``, ``line_no``, ``position``, ``left_context``, ``right_context`` of each hit.
@@ -46,8 +50,8 @@ class PhraseIndex:
         asked = asked.select("phrase", F.size("words").alias("n_words"), F.posexplode("words").alias("ahead", "word"))
         used = [row["word"] for row in asked.select("word").distinct().collect()]  # as many as the phrases have
         postings = self.spark.read.parquet(f"{self.root}/postings").where(F.col("word").isin(used))
-        votes = postings.join(F.broadcast(asked), "word").select("phrase", "n_words", *LINE_KEY, F.explode("positions").alias("place"), "ahead")
-        hits = votes.groupBy("phrase", "n_words", *LINE_KEY, (F.col("place") - F.col("ahead")).alias("position")).count().where("count = n_words")
+        votes = postings.join(F.broadcast(asked), "word")
+        hits = votes.groupBy("phrase", "n_words", *LINE_KEY, (F.col("position") - F.col("ahead")).alias("position")).count().where("count = n_words")
         shown = hits.join(self.spark.read.parquet(f"{self.root}/lines"), list(LINE_KEY))
         begin = F.greatest(F.lit(1), F.col("position") - around)
         return shown.select(

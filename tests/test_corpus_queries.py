@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from molino.operators import phrases
 from molino.operators.phrases import PhraseIndex
 from molino.operators.recurring import longest_recurring
 from molino.operators.spelling import likely_misspellings
@@ -114,10 +115,18 @@ def test_phrase_search_equals_a_scan(spark, scratch_dir):
     draw = random.Random(6)
     lines = [("/a" if i % 3 else "/b", i, " ".join(draw.choice(("de", "La", "¡que!", "sí", "ñ")) for _ in range(draw.randrange(25)))) for i in range(200)]
     lines += [("/c", 1, None), ("/c", 2, ""), ("/c", 3, "de de de de")]
-    phrases = ["de la", "De la de", "de de", "que", "¡!", "not there", "sí"]
+    asked = ["de la", "De la de", "de de", "que", "¡!", "not there", "sí"]
     index = PhraseIndex(spark, os.path.join(scratch_dir, "phrases"))
     index.write(spark.createDataFrame(lines, LINES))
-    assert Counter(map(tuple, index.search(phrases).collect())) == Counter(hits(lines, phrases))
+    assert Counter(map(tuple, index.search(asked).collect())) == Counter(hits(lines, asked))
+
+
+def test_a_larger_phrase_index_has_more_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "FILE_POSITIONS", 100)
+    root = os.path.join(scratch_dir, "many_files")
+    PhraseIndex(spark, root).write(spark.createDataFrame([("/a", i, "uno dos tres") for i in range(1000)], LINES))
+    files = spark.read.parquet(f"{root}/postings").groupBy("_metadata.file_path").count().collect()
+    assert len(files) > 20 and max(row["count"] for row in files) < 400
 
 
 def test_phrase_search_over_the_corpus(spark, data_dir):
