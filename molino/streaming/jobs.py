@@ -7,9 +7,10 @@ an unfinished micro-batch with the same rows.  A table whose version is
 already committed is not merged again; those that follow from it are written
 again, so nothing is lost or applied twice.
 
-Lines and records that arrived before are found by joining a batch with the
-stored keys of earlier ones, so no job holds the keys of all rows in memory.
-What is left is counted and added to the published table.
+Lines that arrived before are found from stored bit masks, one for 64
+neighbouring lines of a file, and records from their stored keys, so no job
+holds the keys of all rows in memory.  What is left is counted and added to the
+published table.
 """
 
 from __future__ import annotations
@@ -32,10 +33,13 @@ from molino.operators.lines import LINE_KEY
 from molino.operators.models import VERSION_KEY, latest_versions
 from molino.operators.ranking import top_k
 from molino.operators.tokens import drop_stop_words, token_rows
+from molino.sources.storage import reliable_checkpoint
 from molino.sources.versioned import VersionedTable
 
 DAY_MICROS = 86_400_000_000
 _EPOCH = datetime.date(1970, 1, 1)
+#: At most so many stretches of lines that hold copies are broadcast (some 10 MB).
+BROADCAST_ROWS = 50_000
 
 
 def _start(
@@ -78,6 +82,39 @@ def _unseen(log: VersionedTable, rows: DataFrame, key: Sequence[str], batch_id:
     return log.commit(fresh, batch_id)
 
 
+def _unseen_lines(log: VersionedTable, lines: DataFrame, batch_id: int) -> DataFrame:
+    """One of ``lines`` for each ``LINE_KEY`` that no earlier batch had.
+
+    ``log`` stores which lines a batch has: a bit mask for each stretch of 64
+    line numbers of a file.  Only lines of stretches in which one comes again
+    are compared; all others stay where they are.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.coalesce(F.col("line_no").bitwiseAND(63), F.lit(0)).cast("int"))
+    placed = lines.withColumns({"stretch": F.shiftright("line_no", 6), "bit": bit})
+    if not log.is_committed(batch_id):
+        masks = placed.groupBy("file_path", "stretch").agg(F.bit_or("bit").alias("mask"), F.count(F.lit(1)).alias("n"))
+        log.commit(masks, batch_id)
+    nothing = F.lit(0).cast("bigint")
+    known = log.read(batch_id).select("file_path", "stretch", "mask", "n", nothing.alias("seen"))
+    earlier = log.read_all(before=batch_id)
+    if earlier is not None:
+        known = known.unionByName(earlier.select("file_path", "stretch", nothing.alias("mask"), nothing.alias("n"), F.col("mask").alias("seen")))
+    known = known.groupBy(F.col("file_path").alias("in_file"), F.col("stretch").alias("in_stretch")).agg(
+        F.bit_or("mask").alias("mask"), F.sum("n").alias("n"), F.bit_or("seen").alias("seen")
+    )
+    again = (F.col("n") > F.bit_count("mask")) | (F.col("mask").bitwiseAND(F.col("seen")) != 0)
+    copied = reliable_checkpoint(known.where(again).select("in_file", "in_stretch", "seen"))
+    n_copied = copied.count()
+    if not n_copied:
+        return lines
+    same = F.col("file_path").eqNullSafe(F.col("in_file")) & F.col("stretch").eqNullSafe(F.col("in_stretch"))
+    marked = placed.join(F.broadcast(copied) if n_copied <= BROADCAST_ROWS else copied, same, "left")
+    # in a fixed number of parts, as later steps have much to do for each line
+    n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    compared = marked.where(F.col("bit").bitwiseAND(F.col("seen")) == 0).repartition(n_parts, *LINE_KEY).dropDuplicates(list(LINE_KEY))
+    return marked.where("seen is null").unionByName(compared).select(*lines.columns)
+
+
 def _adding_sink(
     state_root: str,
     table: VersionedTable,
@@ -95,7 +132,7 @@ def _adding_sink(
     log = VersionedTable(table.spark, f"{state_root}/lines")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        lines = _unseen(log, batch.select(*LINE_KEY, *columns), LINE_KEY, batch_id)
+        lines = _unseen_lines(log, batch.select(*LINE_KEY, *columns), batch_id)
         if table.is_committed(batch_id):
             published = table.read(batch_id)
         else:
@@ -225,7 +262,7 @@ def start_late_lines(lines: DataFrame, state_root: str, max_days_behind: int = 1
     def sink(batch: DataFrame, batch_id: int) -> None:
         if late.is_committed(batch_id):
             return
-        fresh = _unseen(log, batch.select(*LINE_KEY, "modified_at"), LINE_KEY, batch_id)
+        fresh = _unseen_lines(log, batch.select(*LINE_KEY, "modified_at"), batch_id)
         fresh = fresh.withColumn("day", utc_day(F.col("modified_at")))
         before = _previous(progress, batch_id)
         stream_day = before.first()["day"] if before is not None else None

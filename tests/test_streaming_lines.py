@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import os
+import random
+from collections import Counter
 
 from molino.streaming import jobs
 from molino.streaming.sources import CUSTOMER_SCHEMA, LINE_SCHEMA, customer_stream, line_stream
@@ -43,3 +45,14 @@ def test_records_are_scored_once(spark, scratch_dir):
     start = lambda stream, state: jobs.start_customer_scoring(stream, state, 0.5, [0.1, 0.0])
     state = run(spark, os.path.join(scratch_dir, "stream_scores"), start, (records, records), CUSTOMER_SCHEMA, customer_stream)
     assert [(r["cliente_id"], round(r["margin"], 6)) for r in jobs.read_scores(spark, state).collect()] == [(1, 3.5)]
+
+
+def test_copies_in_any_order_count_once(spark, scratch_dir):
+    """Lines made up for the test arrive shuffled, some without a number or a file, and many of them again."""
+    draw = random.Random(3)
+    lines = [(f"/{i % 3}", None if i % 50 == 0 else draw.randrange(-100, 400), DAY) for i in range(900)] + [(None, 1, DAY)]
+    lines = [(path, number, f"{path} {number}", day) for path, number, day in lines]
+    arrivals = [lines[:400], lines[300:], draw.sample(lines, 500)]
+    state = run(spark, os.path.join(scratch_dir, "stream_copies"), jobs.start_line_count_per_file, arrivals)
+    files = {r["file_path"]: r["n_lines"] for r in jobs.latest_table(spark, f"{state}/files").collect()}
+    assert files == Counter(path for path, _ in {line[:2] for line in lines})
