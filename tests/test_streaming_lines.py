@@ -56,3 +56,10 @@ def test_copies_in_any_order_count_once(spark, scratch_dir):
     state = run(spark, os.path.join(scratch_dir, "stream_copies"), jobs.start_line_count_per_file, arrivals)
     files = {r["file_path"]: r["n_lines"] for r in jobs.latest_table(spark, f"{state}/files").collect()}
     assert files == Counter(path for path, _ in {line[:2] for line in lines})
+
+
+def test_little_is_stored_to_know_lines_again(spark, scratch_dir):
+    lines = [("/a", i, "uno dos", DAY) for i in range(6400)]
+    state = run(spark, os.path.join(scratch_dir, "stream_masks"), jobs.start_top_words, [lines, lines[:10]])
+    stored = spark.read.parquet(f"{state}/lines/v=00000000")
+    assert stored.count() == 100 and "value" not in stored.columns
