@@ -17,8 +17,6 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +72,13 @@ def _unseen(log: VersionedTable, rows: DataFrame, key: Sequence[str], batch_id:
     """Store in ``log`` one of ``rows`` for each ``key`` that no earlier batch had, and return them."""
     if log.is_committed(batch_id):
         return log.read(batch_id)
-    fresh = rows.dropDuplicates(list(key))
+    # in a struct nulls are equal, and both steps can use one shuffle
+    fresh = rows.withColumn("key", F.struct(*key)).dropDuplicates(["key"])
     earlier = log.read_all(before=batch_id)
     if earlier is not None:
-        seen = earlier.select(*[F.col(c).alias(f"seen_{c}") for c in key])
-        fresh = fresh.join(seen, reduce(and_, [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in key]), "left_anti")
-    return log.commit(fresh, batch_id)
+        # stored keys take far less room than in memory, so they are never broadcast
+        fresh = fresh.join(earlier.select(F.struct(*key).alias("key")).hint("merge"), "key", "left_anti")
+    return log.commit(fresh.drop("key"), batch_id)
 
 
 def _unseen_lines(log: VersionedTable, lines: DataFrame, batch_id: int) -> DataFrame:

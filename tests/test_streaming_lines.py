@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter
 
+from molino.sources.versioned import VersionedTable
 from molino.streaming import jobs
 from molino.streaming.sources import CUSTOMER_SCHEMA, LINE_SCHEMA, customer_stream, line_stream
 
@@ -63,3 +64,15 @@ def test_little_is_stored_to_know_lines_again(spark, scratch_dir):
     state = run(spark, os.path.join(scratch_dir, "stream_masks"), jobs.start_top_words, [lines, lines[:10]])
     stored = spark.read.parquet(f"{state}/lines/v=00000000")
     assert stored.count() == 100 and "value" not in stored.columns
+
+
+def test_stored_keys_are_not_broadcast(spark, scratch_dir):
+    class Log(VersionedTable):
+        def commit(self, df, version):
+            self.plan = df._jdf.queryExecution().executedPlan().toString()
+            return super().commit(df, version)
+
+    log = Log(spark, os.path.join(scratch_dir, "keys"))
+    for version, last in enumerate((50, 80)):
+        jobs._unseen(log, spark.createDataFrame([(i or None, DAY) for i in range(last)], "cliente_id bigint, recorded_at timestamp"), ["cliente_id", "recorded_at"], version)
+    assert "Broadcast" not in log.plan and log.read(1).count() == 30
