@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from molino.operators import phrases
+from molino.operators import phrases, topics
 from molino.operators.phrases import PhraseIndex
 from molino.operators.recurring import longest_recurring
 from molino.operators.spelling import likely_misspellings
@@ -40,6 +40,14 @@ def test_planted_topics_are_found_again(spark):
     assert found == {r.file_path: r for r in topics_of_files(counts.repartition(5), topics=3).collect() if r.topic is not None}
 
 
+def test_topics_of_many_files_are_worked_out_by_many_tasks(spark, monkeypatch):
+    tasks, fit = [], topics.LDA.fit
+    monkeypatch.setattr(topics.LDA, "fit", lambda self, vectors: tasks.append(vectors.rdd.getNumPartitions()) or fit(self, vectors))
+    rows = [(f"/{i}", f"w{(i + k) % 40}", k + 1) for i in range(1100) for k in range(3)]
+    found = topics_of_files(spark.createDataFrame(rows, "file_path string, word string, count bigint"), topics=2, iterations=2)
+    assert found.where("topic is not null").count() == 1100 and tasks == [5]
+
+
 def one_apart(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
