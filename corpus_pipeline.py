@@ -14,7 +14,7 @@ from molino.llm.exact_copies import exact_copies
 from molino.llm.languages import fit_languages, identified
 from molino.llm.mixing import mixed
 from molino.llm.near_copies import near_copies
-from molino.llm.packing import packed_documents
+from molino.llm.packing import in_sequence, packed_documents
 from molino.llm.tables import written
 from molino.sources.tables import read_table
 
@@ -47,8 +47,7 @@ def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def to_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into token pieces and bring their ids together in sequences of 1,024 tokens."""
-    pieces = packed_documents(docs, with_ids=True)
-    return pieces.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return in_sequence(packed_documents(docs, with_ids=True))
 
 
 STAGES = [

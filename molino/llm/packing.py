@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -165,3 +166,27 @@ def packed_documents(docs: DataFrame, tokenizer_path: str | None = None, capacit
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packed(written(token_pieces(docs, ByteLevelTokenizer(path), capacity, with_ids), "token_pieces"), capacity)
+
+
+def in_sequence(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with their ``ids``, those of a sequence next to each other in order.
+
+    On their way the ids of a piece take two bytes each, unless one is too
+    large for that, so only half as much is shuffled.
+    """
+    columns, schema = pieces.columns, pieces.schema
+
+    def recoded(code: Callable[[pa.RecordBatch], pa.Array]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        return lambda batches: (pa.RecordBatch.from_pydict({c: code(b) if c == "ids" else b[c] for c in columns}) for b in batches)
+
+    def short(batch: pa.RecordBatch) -> pa.Array:
+        ids = [x.values.to_numpy() for x in batch["ids"]]
+        return pa.array([x.astype("<u2" if x.max() < 1 << 16 else "<u4").tobytes() for x in ids], pa.binary())
+
+    def whole(batch: pa.RecordBatch) -> pa.Array:
+        kinds = ["<u2" if 2 * n == size else "<u4" for n, size in zip(batch["length"].to_pylist(), pa.compute.binary_length(batch["ids"]).to_pylist())]
+        return pa.array([np.frombuffer(x.as_buffer(), kind).astype(np.int32) for x, kind in zip(batch["ids"], kinds)], pa.list_(pa.int32()))
+
+    packed_ids = pieces.withColumn("ids", F.lit(b"")).schema
+    dealt = pieces.mapInArrow(recoded(short), packed_ids).repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return dealt.mapInArrow(recoded(whole), schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from molino.llm.packing import in_sequence
 from molino.llm.tables import written
 
 
@@ -28,3 +29,14 @@ def test_sequences_hold_their_tokens(spark):
     places = [(row.part, row.sequence_id, row.offset) for row in rows]
     assert places == sorted(places)
     assert len({place[:2] for place in places}) == len({row.sequence_id for row in rows})
+
+
+def test_ids_of_any_size_come_in_sequence(spark):
+    """Half as many bytes are shuffled as ids of four bytes have, and none is changed."""
+    pieces = [(i % 7, i // 7, 500, [(i * 7919 + k * 31) % (70_000 if i == 5 else 65_536) for k in range(500)]) for i in range(70)]
+    table = spark.createDataFrame(pieces, "sequence_id bigint, offset bigint, length bigint, ids array<int>")
+    found = in_sequence(table)
+    rows = [tuple(row) for row in found.collect()]
+    assert sorted(rows) == sorted(pieces) and found.schema == table.schema
+    for i in range(7):
+        assert [row[1] for row in rows if row[0] == i] == list(range(10))
