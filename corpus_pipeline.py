@@ -15,7 +15,7 @@ from molino.llm.languages import fit_languages, identified
 from molino.llm.mixing import mixed
 from molino.llm.near_copies import near_copies
 from molino.llm.packing import in_sequence, packed_documents
-from molino.llm.tables import written
+from molino.llm.tables import limit_batches, written
 from molino.sources.tables import read_table
 
 #: Names a row from the first stage until its text is packed; doc_ids may be missing or shared by different texts.
@@ -23,7 +23,11 @@ KEY = "row_key"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no letters or is in none of the languages of the corpus; give each row its ``KEY``."""
+    """Drop documents whose text has no letters or is in none of the languages of the corpus; give each row its ``KEY``.
+
+    From here on the session hands texts to Python in batches of limited size.
+    """
+    limit_batches(spark)
     others = [F.col(c) for c in docs.columns if c != "text"]
     judged = identified(docs.select("text", F.struct(*others).alias("others")), fit_languages(docs))
     return judged.where("accepted").select("text", "others.*").select(*docs.columns, F.monotonically_increasing_id().alias(KEY))

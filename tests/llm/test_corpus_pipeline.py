@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -9,6 +10,14 @@ from molino.llm.packing import in_sequence
 from molino.llm.tables import written
 
 
+def test_texts_come_to_python_in_small_batches(spark):
+    """Texts made up for the test: 20 MB of them, few enough rows for one batch."""
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), 500).alias("text"), F.lit("en").alias("lang"))
+    kept = corpus_pipeline.known_language(spark, docs.coalesce(1), "")
+    sizes = kept.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [batch.nbytes]}) for batch in batches), "size long").collect()
+    assert sum(row.size for row in sizes) > 4000 * 5500 and max(row.size for row in sizes) < 5 << 20
+
+
 def test_copies_are_dropped_by_row(spark):
     """Texts made up for the test; different ones share a doc_id or have none."""
     long = " ".join(f"w{i}" for i in range(60))
