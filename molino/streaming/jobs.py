@@ -107,7 +107,8 @@ def _unseen_lines(log: VersionedTable, lines: DataFrame, batch_id: int) -> DataF
     if not n_copied:
         return lines
     same = F.col("file_path").eqNullSafe(F.col("in_file")) & F.col("stretch").eqNullSafe(F.col("in_stretch"))
-    marked = placed.join(F.broadcast(copied) if n_copied <= BROADCAST_ROWS else copied, same, "left")
+    # masks are stored in far less room than they take in memory, so their size alone would have many broadcast
+    marked = placed.join(F.broadcast(copied) if n_copied <= BROADCAST_ROWS else copied.hint("merge"), same, "left")
     # in a fixed number of parts, as later steps have much to do for each line
     n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     compared = marked.where(F.col("bit").bitwiseAND(F.col("seen")) == 0).repartition(n_parts, *LINE_KEY).dropDuplicates(list(LINE_KEY))

@@ -76,3 +76,13 @@ def test_stored_keys_are_not_broadcast(spark, scratch_dir):
     for version, last in enumerate((50, 80)):
         jobs._unseen(log, spark.createDataFrame([(i or None, DAY) for i in range(last)], "cliente_id bigint, recorded_at timestamp"), ["cliente_id", "recorded_at"], version)
     assert "Broadcast" not in log.plan and log.read(1).count() == 30
+
+
+def test_many_stretches_with_copies_are_not_broadcast(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "BROADCAST_ROWS", 10)
+    log = VersionedTable(spark, os.path.join(scratch_dir, "masks"))
+    for version, last in enumerate((3000, 3200)):
+        lines = spark.createDataFrame([("/a", i, DAY) for i in range(last)], "file_path string, line_no bigint, modified_at timestamp")
+        new = jobs._unseen_lines(log, lines, version)
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert sorted(row.line_no for row in new.collect()) == list(range(3000, 3200))
