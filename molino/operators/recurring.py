@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from molino.sources.storage import reliable_checkpoint
+from molino.sources.storage import new_work_dir
 
 #: Odd multipliers that mix the two halves of a sequence's 128-bit key.
 _MIX = np.array([[0x9E3779B97F4A7C15], [0xC2B2AE3D27D4EB4F]], np.uint64)
-#: Pieces whose sequences are worked out together.
-_PART_ROWS = 256
+#: Ends a word within a stored piece: the unit separator, which no word holds.
+_WORD_END = "\x1f"
+#: Sequences of a block, whose equal ones are counted before they are sent on, and of a part, which are counted together.
+BLOCK_PLACES, PART_PLACES = 1 << 17, 1 << 20
+
+_OUTCOME = "kind string, words string, n_words int, amount bigint, name bigint, other_name bigint"
 
 
 def longest_recurring(words: DataFrame, least_count: int = 5, least_words: int = 3) -> DataFrame:
@@ -28,73 +35,192 @@ def longest_recurring(words: DataFrame, least_count: int = 5, least_words: int =
     Sequences are counted by length, twice as many lengths each round.  Between
     rounds lines are cut where no sequence of the last length recurs, and equal
     pieces become one with a weight, so that little is left for long sequences
-    and a line costs the same however often it is copied.  A sequence is in a
+    and a line costs about the same however often it is copied.  A sequence is in a
     longer one exactly if a recurring one without its first or last word is it.
+
+    Pieces are taken in blocks.  A block sends 64 bits of each different
+    sequence to the part that the other half of the key names, and gets back
+    those that recur, so that no row is needed for each place.
     """
-    pieces = _weighted(words.select("words", F.lit(1).alias("weight")), least_words)
+    pieces = words.where(F.size("words") >= least_words).select(F.array_join("words", _WORD_END).alias("words"), F.lit(1).cast("bigint").alias("weight"))
     shortest = longest = least_words
-    counted, texts = [], []
-    while not pieces.isEmpty():
-        sequences = _sequences(pieces, shortest, longest).groupBy("key", "head", "tail", "n_words")
-        found = reliable_checkpoint(
-            sequences.agg(F.sum("weight").alias("count"), F.min("piece").alias("piece")).where(F.col("count") >= least_count)
-        ).withColumn("longest", F.lit(longest))
-        counted.append(found)
-        texts.append(pieces.select(F.lit(longest).alias("longest"), "piece", "words"))
-        again = found.where(F.col("n_words") == longest).select("key")
-        places = _sequences(pieces, longest, longest).join(again, "key", "left_semi").select("piece", "start")
-        pieces = _weighted(_cut(pieces, places, longest), longest + 1)
+    rounds = []
+    while True:
+        blocks = _in_blocks(pieces, longest - shortest + 1)
+        n_words = blocks.agg(F.sum("n_words")).first()[0]
+        if not n_words:
+            break
+        parts = n_words * (longest - shortest + 1) // PART_PLACES + 1
+        again = _recurring(_sequences(blocks, shortest, longest, parts), least_count)
+        outcome = _stored(_outcome(blocks, again, shortest, longest, least_words), "recurring_sequences")
+        rounds.append(outcome.where("kind <> 'rest'"))
+        pieces = outcome.where("kind = 'rest'").groupBy("words").agg(F.sum("amount").alias("weight"))
         shortest, longest = longest + 1, 2 * longest + 1
-    if not counted:
+    if not rounds:
         return words.sparkSession.createDataFrame([], "phrase string, n_words int, count bigint")
-    found = reduce(DataFrame.unionAll, counted)
-    within = found.select(F.explode(F.array("head", "tail")).alias("key"))
-    chosen = found.join(within, "key", "left_anti").join(reduce(DataFrame.unionAll, texts), ["longest", "piece"])
-    placed = chosen.select("key", "n_words", "count", "words", *_codes()).mapInArrow(
-        _first_places, "n_words int, count bigint, words array<string>, start int"
-    )
-    phrase = F.array_join(F.slice("words", F.col("start") + 1, F.col("n_words")), " ")
-    return placed.select(phrase.alias("phrase"), "n_words", "count")
+    found = reduce(DataFrame.unionAll, rounds)
+    within = found.where("kind = 'within'").select("name", "other_name")
+    chosen = found.where("kind = 'phrase'").join(within, ["name", "other_name"], "left_anti")
+    return chosen.select(F.translate("words", _WORD_END, " ").alias("phrase"), "n_words", F.col("amount").alias("count"))
+
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that later steps see the same rows in the same blocks."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def _weighted(pieces: DataFrame, least_words: int) -> DataFrame:
-    """Pieces of ``least_words`` or more, equal ones as one row with their joint weight, numbered by ``piece``."""
-    long_enough = pieces.where(F.size("words") >= least_words).groupBy("words").agg(F.sum("weight").alias("weight"))
-    return reliable_checkpoint(long_enough.withColumn("piece", F.monotonically_increasing_id()))
 
+def _in_blocks(pieces: DataFrame, lengths: int) -> DataFrame:
+    """Store ``pieces`` with their ``n_words`` and a ``block``; one has about ``BLOCK_PLACES`` sequences of so many lengths."""
 
-def _codes() -> list:
-    """Two independent 64-bit codes of each word."""
-    return [F.transform("words", lambda w: F.xxhash64(w)).alias("first"), F.transform("words", lambda w: F.xxhash64(F.lit(1), w)).alias("second")]
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, seen = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            n_words = pc.add(pc.count_substring(batch["words"], _WORD_END), 1).cast(pa.int64())
+            before = seen + np.cumsum(n_words.to_numpy()) - n_words.to_numpy()
+            seen += pc.sum(n_words).as_py() or 0
+            block = pa.array(first + before * lengths // BLOCK_PLACES)
+            yield pa.RecordBatch.from_arrays([block, batch["words"], batch["weight"], n_words], names=["block", "words", "weight", "n_words"])
 
+    return _stored(pieces.mapInArrow(numbered, "block bigint, words string, weight bigint, n_words bigint"), "pieces_in_blocks")
 
-def _sequences(pieces: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """A row for each place and length: the keys of the sequence and of it without its last and its first word."""
+
+def _sequences(blocks: DataFrame, shortest: int, longest: int, parts: int) -> DataFrame:
+    """For each ``part`` and ``block``: the different ``names`` of sequences there and how often each occurs (``counts``)."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(at, _PART_ROWS) for at in range(0, len(whole), _PART_ROWS)):
-                codes, sizes = _unpacked(batch)
-                row, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
-                piece, weight = batch["piece"].to_numpy(), batch["weight"].to_numpy()
-                for length, at, *keys in _grown(codes, ends[row], longest):
-                    if length >= shortest and len(at):
-                        of = row[at]
-                        start = (at - (ends - sizes)[of]).astype(np.int32)
-                        n_words = np.full(len(at), length, np.int32)
-                        yield pa.RecordBatch.from_arrays(
-                            [*map(_binary, keys), pa.array(n_words), pa.array(piece[of]), pa.array(start), pa.array(weight[of])],
-                            names=["key", "head", "tail", "n_words", "piece", "start", "weight"],
-                        )
-
-    schema = "key binary, head binary, tail binary, n_words int, piece bigint, start int, weight bigint"
-    return pieces.select("piece", "weight", *_codes()).mapInArrow(listed, schema)
-
-
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The codes of all words of a batch in two rows, and the number of words of each piece."""
-    codes = np.stack([batch[half].flatten().to_numpy().view(np.uint64) for half in ("first", "second")])
-    return codes, np.diff(batch["first"].offsets.to_numpy())
+        for block, pieces in _block_by_block(batches):
+            _, codes, sizes = _unpacked(pieces["words"])
+            weight = np.repeat(pieces["weight"].to_numpy(), sizes)
+            for length, at, keys, _, _ in _grown(codes, np.repeat(np.cumsum(sizes), sizes), longest):
+                if length >= shortest and len(at):
+                    yield _by_part(block, keys, weight[at], parts)
+
+    return blocks.select("block", "words", "weight").mapInArrow(listed, "part bigint, block bigint, names array<bigint>, counts array<bigint>")
+
+
+def _block_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each block with its rows; one that spans two batches comes twice."""
+    for batch in batches:
+        block = batch["block"].to_numpy()
+        begins = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+        for a, b in zip(begins, [*begins[1:], len(block)]):
+            yield block[a], batch.slice(a, b - a)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of a block as one compressed value, which takes half the room of their rows in a shuffle."""
+    for block, pieces in _block_by_block(batches):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, pieces.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(pieces)
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "pieces"])
+
+
+def _by_part(block: int, keys: np.ndarray, weight: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A row for each part with the different sequences that fall to it."""
+    name, part = keys[0].view(np.int64), (keys[1] % np.uint64(parts)).astype(np.int64)
+    order = np.lexsort((name, part))
+    name, part = name[order], part[order]
+    first = np.flatnonzero(np.append(True, (name[1:] != name[:-1]) | (part[1:] != part[:-1])))
+    counts, name, part = np.add.reduceat(weight[order], first), name[first], part[first]
+    begins = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    offsets = pa.array(np.append(begins, len(part)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (name, counts)]
+    return pa.RecordBatch.from_arrays([pa.array(part[begins]), pa.array(np.full(len(begins), block)), *lists], names=["part", "block", "names", "counts"])
+
+
+def _recurring(sequences: DataFrame, least_count: int) -> DataFrame:
+    """The recurring ones of each block; one block is told how often a sequence occurs in all, the others get 0."""
+
+    def counted(part: pa.Table) -> pa.Table:
+        part = part.combine_chunks()
+        names, counts = (part[c].combine_chunks().flatten().to_numpy() for c in ("names", "counts"))
+        sizes = pc.list_value_length(part["names"]).to_numpy()
+        _, first, kind = np.unique(names, return_index=True, return_inverse=True)
+        total = np.zeros(len(first), np.int64)
+        np.add.at(total, kind, counts)
+        again = total[kind] >= least_count
+        told = np.zeros(len(names), np.int64)
+        told[first] = total
+        offsets = pa.array(np.append(0, np.cumsum(again))[np.append(0, np.cumsum(sizes))].astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values[again])) for values in (names, told)]
+        found = pa.table([part["block"], *lists], names=["block", "names", "counts"])
+        return found.filter(pc.greater(pc.list_value_length(found["names"]), 0))
+
+    return sequences.groupBy("part").applyInArrow(counted, "block bigint, names array<bigint>, counts array<bigint>")
+
+
+def _outcome(blocks: DataFrame, again: DataFrame, shortest: int, longest: int, least_words: int) -> DataFrame:
+    """What a round finds, by ``kind``.
+
+    * ``phrase``: a recurring sequence, once, with its count; left out if a longer one of this round is seen to hold it,
+    * ``within``: the key of a sequence that is in a recurring one with a word more,
+    * ``rest``: the longest stretches, with their weight, in which a sequence of ``longest`` words recurs wherever it fits.
+    """
+
+    def sorted_out(packed: pa.Table, known: pa.Table) -> pa.Table:
+        rows = [_schema().empty_table()]
+        if len(packed) and len(known):
+            pieces = pa.concat_tables([pa.ipc.open_stream(x.as_buffer()).read_all() for x in packed["pieces"]])
+            text, codes, sizes = _unpacked(pieces["words"].combine_chunks())
+            text = text.to_pylist()
+            names, of = np.unique(known["names"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+            totals = np.zeros(len(names), np.int64)
+            np.maximum.at(totals, of, known["counts"].combine_chunks().flatten().to_numpy())
+            phrases = None
+            for length, at, keys, head, tail in _grown(codes, np.repeat(np.cumsum(sizes), sizes), longest):
+                if length < shortest:
+                    continue
+                kind = np.minimum(np.searchsorted(names, keys[0].view(np.int64)), len(names) - 1)
+                recurs = names[kind] == keys[0].view(np.int64)
+                places = at[recurs]
+                if phrases:
+                    rows.append(_phrases(text, *phrases, longer=places))
+                told = np.flatnonzero(recurs & (totals[kind] > 0))
+                told = told[np.unique(kind[told], return_index=True)[1]]
+                phrases = length, at[told], totals[kind[told]], keys[:, told]
+                if length > least_words:
+                    rows.append(_table("within", keys=np.concatenate([head[:, told], tail[:, told]], axis=1)))
+            rows.append(_phrases(text, *phrases, longer=places[:0]))
+            first, last = places[np.diff(places, prepend=-2) != 1], places[np.diff(places, append=-2) != 1]
+            first, last = first[last > first], last[last > first]  # others hold no longer sequence
+            weight = np.repeat(pieces["weight"].to_numpy(), sizes)[first]
+            rows.append(_table("rest", [_WORD_END.join(text[a : b + longest]) for a, b in zip(first.tolist(), last.tolist())], amount=weight))
+        return pa.concat_tables(rows)
+
+    packed = blocks.select("block", "words", "weight").mapInArrow(_packed, "block bigint, pieces binary")
+    return packed.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(sorted_out, _OUTCOME)
+
+
+def _schema() -> pa.Schema:
+    return pa.schema([("kind", pa.string()), ("words", pa.string()), ("n_words", pa.int32()), ("amount", pa.int64()), ("name", pa.int64()), ("other_name", pa.int64())])
+
+
+def _table(kind: str, words: list[str] | None = None, n_words: int | None = None, amount: np.ndarray | None = None, keys: np.ndarray | None = None) -> pa.Table:
+    """Rows of one kind, with null for what they lack."""
+    n = len(words) if words is not None else keys.shape[1]
+    halves = [None] * 2 if keys is None else np.ascontiguousarray(keys).view(np.int64)
+    columns = [[kind] * n, words, None if n_words is None else [n_words] * n, amount, *halves]
+    return pa.table([pa.nulls(n, f.type) if c is None else pa.array(c, f.type) for c, f in zip(columns, _schema())], schema=_schema())
+
+
+def _phrases(text: list[str], length: int, at: np.ndarray, counts: np.ndarray, keys: np.ndarray, longer: np.ndarray) -> pa.Table:
+    """Sequences of ``length`` words at ``at``, without those in a recurring one with a word more at one of the places ``longer``."""
+    alone = ~(np.isin(at, longer) | np.isin(at - 1, longer))
+    words = [_WORD_END.join(text[i : i + length]) for i in at[alone].tolist()]
+    return _table("phrase", words, length, counts[alone], keys[:, alone])
+
+
+def _unpacked(pieces: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words of some pieces, their 128-bit codes in two rows, and the number of words of each piece."""
+    split = pc.split_pattern(pieces, _WORD_END)
+    words = split.flatten()
+    different = words.dictionary_encode()
+    digests = b"".join(blake2b(word, digest_size=16).digest() for word in different.dictionary.cast(pa.binary()).to_pylist())
+    codes = np.frombuffer(digests, np.uint64).reshape(-1, 2).T[:, different.indices.to_numpy()]
+    return words, codes, pc.list_value_length(split).to_numpy()
 
 
 def _grown(codes: np.ndarray, ends: np.ndarray, longest: int) -> Iterator[tuple]:
@@ -105,32 +231,3 @@ def _grown(codes: np.ndarray, ends: np.ndarray, longest: int) -> Iterator[tuple]
         head, tail = keys[:, at], keys[:, at + 1]
         keys[:, at] = (head ^ (head >> np.uint64(29))) * _MIX + codes[:, at + length - 1]
         yield length, at, keys[:, at], head, tail
-
-
-def _binary(keys: np.ndarray) -> pa.Array:
-    packed = pa.py_buffer(np.ascontiguousarray(keys.T).tobytes())
-    return pa.Array.from_buffers(pa.binary(16), keys.shape[1], [None, packed]).cast(pa.binary())
-
-
-def _cut(pieces: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """The longest stretches of ``pieces`` in which a sequence of ``length`` words starts at one of ``places`` wherever it fits."""
-    starts = places.groupBy("piece").agg(F.array_sort(F.collect_list("start")).alias("starts"))
-    after_gap = F.filter("starts", lambda s, i: (i == 0) | (F.get("starts", i - 1) != s - 1))
-    before_gap = F.filter("starts", lambda s, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) != s + 1))
-    stretches = starts.select("piece", F.explode(F.arrays_zip(after_gap.alias("begin"), before_gap.alias("last"))).alias("at"))
-    words = F.slice("words", F.col("at.begin") + 1, F.col("at.last") - F.col("at.begin") + length)
-    return stretches.join(pieces, "piece").select(words.alias("words"), "weight")
-
-
-def _first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find in ``words`` where the sequence of a key begins."""
-    for batch in batches:
-        starts = []
-        for i, (key, n_words) in enumerate(zip(batch["key"].to_pylist(), batch["n_words"].to_pylist())):
-            codes, sizes = _unpacked(batch.slice(i, 1))
-            *_, (_, at, keys, _, _) = _grown(codes, np.repeat(sizes, sizes), n_words)
-            wanted = np.frombuffer(key, np.uint64)[:, None]
-            starts.append(at[(keys == wanted).all(axis=0)][0])
-        yield pa.RecordBatch.from_arrays(
-            [batch["n_words"], batch["count"], batch["words"], pa.array(starts, pa.int32())], names=["n_words", "count", "words", "start"]
-        )

@@ -8,8 +8,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from molino.operators import phrases, topics
+from molino.operators import phrases, recurring, topics
 from molino.operators.phrases import PhraseIndex
 from molino.operators.recurring import longest_recurring
 from molino.operators.spelling import likely_misspellings
@@ -103,6 +104,27 @@ def test_set_phrases_equal_a_plain_count(spark):
     assert set(found) == set_phrases([words or [] for words in lines]) and len(found) == len(set(found)) > 100
 
 
+def test_set_phrases_in_many_blocks_and_parts(spark, monkeypatch):
+    monkeypatch.setattr(recurring, "BLOCK_PLACES", 200)
+    monkeypatch.setattr(recurring, "PART_PLACES", 500)
+    draw = random.Random(5)
+    lines = [[draw.choice("abcdef") for _ in range(draw.randrange(25))] for _ in range(250)] + [["one", "line", "copied", "often"]] * 300
+    found = [tuple(r) for r in longest_recurring(spark.createDataFrame([(words,) for words in lines], "words array<string>")).collect()]
+    assert set(found) == set_phrases(lines) and len(found) == len(set(found)) > 50
+
+
+def test_sequences_are_counted_without_a_row_for_each_place(spark):
+    """Such rows would take many times the room of the text in a shuffle."""
+    weight = F.lit(1).cast("bigint").alias("weight")
+    words = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda i: F.xxhash64("id", i).cast("string"))
+    pieces = spark.range(4000).select(F.array_join(words, "\x1f").alias("words"), weight)
+    copies = spark.range(0, 4000, 1, 1).select(F.lit("one\x1fline\x1fcopied\x1foften").alias("words"), weight)
+    blocks = recurring._in_blocks(pieces.union(copies), lengths=1)
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda n, count: n + count)
+    rows, names, places = recurring._sequences(blocks, 3, 3, parts=4).agg(F.count("*"), F.sum(F.size("names")), F.sum(total)).first()
+    assert rows < 200 and 40_000 < names < 40_100 and places == 48_000
+
+
 def test_set_phrases_of_the_corpus(spark, data_dir):
     lines = {tuple(r) for r in spark.read.parquet(f"{data_dir}/corpus_lines.parquet").select("file_path", "line_no", "value").collect()}
     found = [tuple(r) for r in corpus.recurring_phrases(spark, data_dir).collect()]
